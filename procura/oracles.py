@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each statement reads the register tables as views named after the tables
+(``contract_records``, ``fix_rules``, ``terms``, ...) and returns the same
+columns as the query of the same name.  Tests run them in DuckDB and compare.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
