@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.session import materialize
+
 GRID = 200
 ACCURACY = 20000
 ROUNDS = 3
@@ -78,6 +80,9 @@ def _bracket(band: DataFrame, target: DataFrame, keys: list[str], grid: int, acc
         target = target.join(below, on=keys, how="left").select(
             *keys, "n", "k1", "k2", (F.col("below") + F.coalesce("__add", F.lit(0))).alias("below")
         )
+        # Each round reads the previous band and target twice; materializing them
+        # keeps the plan linear in the number of rounds.
+        band, target = materialize(band), materialize(target)
     return band, target
 
 
@@ -101,11 +106,15 @@ def group_medians(
         raise ValueError("accuracy must be at least four times the grid size")
     keys = list(keys)
     rows = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
     target = _targets(counts, keys)
     sized = rows.join(counts, on=keys, how="inner")
     small = sized.where(F.col("n") <= small_group).select(*keys, "__v")
-    large = sized.where(F.col("n") > small_group).select(*keys, "__v")
-    small_med = _pick(small, target.where(F.col("n") <= small_group), keys)
-    band, large_target = _bracket(large, target.where(F.col("n") > small_group), keys, grid, accuracy, rounds)
-    return small_med.unionByName(_pick(band, large_target, keys))
+    medians = _pick(small, target.where(F.col("n") <= small_group), keys)
+    if counts.where(F.col("n") > small_group).limit(1).count() > 0:
+        large = sized.where(F.col("n") > small_group).select(*keys, "__v")
+        band, large_target = _bracket(
+            large, target.where(F.col("n") > small_group), keys, grid, accuracy, rounds
+        )
+        medians = medians.unionByName(_pick(band, large_target, keys))
+    return medians

@@ -33,7 +33,7 @@ from procura.operators import (
 )
 from procura.plans import cleaning
 from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA, RELOAD_SCHEMA, RESULT_PAGES_SCHEMA
-from procura.session import configure, scratch_dir
+from procura.session import configure, materialize, scratch_dir
 from procura.sources import pages as landing
 from procura.sources import reload
 from procura.sources.tables import conform, read_table, table_path
@@ -72,6 +72,19 @@ def _clean(spark, root):
     return cleaning.clean_contracts(_records(spark, root), _rules(spark, root))
 
 
+def _clean_once(spark, root):
+    """Cleaned rows, computed once for jobs that read them in several branches."""
+    return materialize(_clean(spark, root))
+
+
+def _anomaly_rows(spark, root):
+    """Rows the anomaly check reads.  Name merging rewrites spellings only; keys,
+    amounts and ids are unchanged, so keyed rows give the same scores.  Only the
+    three columns the check uses are materialized."""
+    keyed = _keyed(spark, root)
+    return materialize(keyed.select("normalized_Contractors", "AmountToPay", "ContractId"))
+
+
 def _reviews(spark, root):
     return read_table(spark, root, "reviews")
 
@@ -178,43 +191,45 @@ def contract_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contractor_anomaly_check(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.robust_anomalies(_merged(spark, root))
+    return anomalies.robust_anomalies(_anomaly_rows(spark, root))
 
 
 def contractor_amount_stats(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.robust_stats(_merged(spark, root))
+    return anomalies.robust_stats(_anomaly_rows(spark, root))
 
 
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
-    merged = _merged(spark, root)
-    return anomalies.anomaly_summary(merged, anomalies.robust_stats(merged), anomalies.robust_anomalies(merged))
+    rows = _anomaly_rows(spark, root)
+    return anomalies.anomaly_summary(rows, anomalies.robust_stats(rows), anomalies.robust_anomalies(rows))
 
 
 def approx_robust_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.approx_robust_scores(_merged(spark, root))
+    return anomalies.approx_robust_scores(_anomaly_rows(spark, root))
 
 
 def review_queue(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.review_queue(anomalies.robust_anomalies(_merged(spark, root)), _reviews(spark, root))
+    return reviews.review_queue(anomalies.robust_anomalies(_anomaly_rows(spark, root)), _reviews(spark, root))
 
 
 def rules_from_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.rules_from_reviews(_reviews(spark, root), _merged(spark, root))
+    return reviews.rules_from_reviews(_reviews(spark, root), _anomaly_rows(spark, root))
 
 
 def anomaly_review_agreement(spark: SparkSession, root: str) -> DataFrame:
-    return reviews.anomaly_review_agreement(anomalies.robust_anomalies(_merged(spark, root)), _reviews(spark, root))
+    return reviews.anomaly_review_agreement(
+        anomalies.robust_anomalies(_anomaly_rows(spark, root)), _reviews(spark, root)
+    )
 
 
 def amount_error_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return classifier.amount_error_scores(_merged(spark, root), _reviews(spark, root))
+    return classifier.amount_error_scores(_anomaly_rows(spark, root), _reviews(spark, root))
 
 
 # --- period reports -----------------------------------------------------------------
 
 
 def category_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_report(_clean(spark, root), DEFAULT_FROM, DEFAULT_TO, DEFAULT_METRIC)
+    return reports.category_report(_clean_once(spark, root), DEFAULT_FROM, DEFAULT_TO, DEFAULT_METRIC)
 
 
 def contracts_in_period(spark: SparkSession, root: str) -> DataFrame:
@@ -222,15 +237,15 @@ def contracts_in_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.contract_totals(reports.contracts_in_period(_clean(spark, root), DEFAULT_FROM, DEFAULT_TO))
+    return reports.contract_totals(reports.contracts_in_period(_clean_once(spark, root), DEFAULT_FROM, DEFAULT_TO))
 
 
 def period_counts(spark: SparkSession, root: str) -> DataFrame:
-    return periods.period_counts(_clean(spark, root), _terms(spark, root))
+    return periods.period_counts(_clean_once(spark, root), _terms(spark, root))
 
 
 def period_share_reports(spark: SparkSession, root: str) -> DataFrame:
-    return reports.period_share_reports(_clean(spark, root), _terms(spark, root))
+    return reports.period_share_reports(_clean_once(spark, root), _terms(spark, root))
 
 
 def correction_impact_on_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -247,46 +262,46 @@ def share_shift_between_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_group_spend_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return periods.service_group_spend_by_period(_clean(spark, root), _terms(spark, root))
+    return periods.service_group_spend_by_period(_clean_once(spark, root), _terms(spark, root))
 
 
 def top_contractors_per_entity(spark: SparkSession, root: str) -> DataFrame:
-    return periods.top_contractors_per_entity(_clean(spark, root), _terms(spark, root))
+    return periods.top_contractors_per_entity(_clean_once(spark, root), _terms(spark, root))
 
 
 def contractor_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return periods.contractor_concentration(_clean(spark, root), _terms(spark, root))
+    return periods.contractor_concentration(_clean_once(spark, root), _terms(spark, root))
 
 
 def new_contractors_per_period(spark: SparkSession, root: str) -> DataFrame:
-    return periods.new_contractors_per_period(_clean(spark, root), _terms(spark, root))
+    return periods.new_contractors_per_period(_clean_once(spark, root), _terms(spark, root))
 
 
 def contractor_retention(spark: SparkSession, root: str) -> DataFrame:
-    return periods.contractor_retention(_clean(spark, root), _terms(spark, root))
+    return periods.contractor_retention(_clean_once(spark, root), _terms(spark, root))
 
 
 def cancellation_rate_by_entity(spark: SparkSession, root: str) -> DataFrame:
-    return periods.cancellation_rate_by_entity(_clean(spark, root), _terms(spark, root))
+    return periods.cancellation_rate_by_entity(_clean_once(spark, root), _terms(spark, root))
 
 
 def amount_bands_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return periods.amount_bands_by_period(_clean(spark, root), _terms(spark, root))
+    return periods.amount_bands_by_period(_clean_once(spark, root), _terms(spark, root))
 
 
 def contracts_spanning_terms(spark: SparkSession, root: str) -> DataFrame:
-    return periods.contracts_spanning_terms(_clean(spark, root), _terms(spark, root))
+    return periods.contracts_spanning_terms(_clean_once(spark, root), _terms(spark, root))
 
 
 # --- profiles -------------------------------------------------------------------------
 
 
 def contractor_spend_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.contractor_spend_by_year(_clean(spark, root))
+    return profiles.contractor_spend_by_year(_clean_once(spark, root))
 
 
 def entity_spend_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.entity_spend_by_year(_clean(spark, root))
+    return profiles.entity_spend_by_year(_clean_once(spark, root))
 
 
 def monthly_grant_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -294,19 +309,19 @@ def monthly_grant_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cumulative_spend_by_contractor(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.cumulative_spend_by_contractor(_clean(spark, root))
+    return profiles.cumulative_spend_by_contractor(_clean_once(spark, root))
 
 
 def contractor_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.contractor_profile(_clean(spark, root))
+    return profiles.contractor_profile(_clean_once(spark, root))
 
 
 def contract_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.contract_rollup(_clean(spark, root))
+    return profiles.contract_rollup(_clean_once(spark, root))
 
 
 def amendment_sequence(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.amendment_sequence(_clean(spark, root))
+    return profiles.amendment_sequence(_clean_once(spark, root))
 
 
 def start_lag_by_entity(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +329,7 @@ def start_lag_by_entity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_duration_by_service(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.contract_duration_by_service(_clean(spark, root))
+    return profiles.contract_duration_by_service(_clean_once(spark, root))
 
 
 def sampled_audit_by_entity(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +341,7 @@ def approx_distinct_contractors_by_entity(spark: SparkSession, root: str) -> Dat
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_amount_quantiles(_clean(spark, root))
+    return sketches.approx_amount_quantiles(_clean_once(spark, root))
 
 
 def approx_heavy_hitter_contractors(spark: SparkSession, root: str) -> DataFrame:
@@ -357,11 +372,22 @@ def page_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.quarantine_report(_pages(spark, root))
 
 
-def _page_stream(spark: SparkSession, root: str) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """A table of ``root`` read as a file stream.
+
+    A table is a file (``<name>.parquet``) or a folder of that name; new files
+    dropped into the folder arrive as new micro-batches.
+    """
     configure(spark)
-    return spark.readStream.schema(RESULT_PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
-        table_path(root, "result_pages")
-    )
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def _page_stream(spark: SparkSession, root: str) -> DataFrame:
+    return table_stream(spark, root, "result_pages", RESULT_PAGES_SCHEMA)
 
 
 def stream_land_result_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -406,7 +432,7 @@ def stream_reload_batches(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "reload")
     table = os.path.join(work, "contracts")
     current.write.partitionBy("year").parquet(table)
-    source = spark.readStream.schema(RELOAD_SCHEMA).parquet(table_path(root, "reload_batches"))
+    source = table_stream(spark, root, "reload_batches", RELOAD_SCHEMA)
     return streams.reload_stream(spark, source, table, RELOAD_YEAR, work, os.path.join(work, "_checkpoint"))
 
 
@@ -414,8 +440,7 @@ def stream_reload_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _record_stream(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return spark.readStream.schema(CONTRACT_SCHEMA).parquet(table_path(root, "contract_records"))
+    return table_stream(spark, root, "contract_records", CONTRACT_SCHEMA)
 
 
 def stream_entity_spend(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RESULT_SETTINGS = {
     # Dates print as UTC wall-clock text.
@@ -56,3 +56,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Jobs that read an expensive intermediate (the cleaned rows) in several
+    branches write it once as Parquet into a new folder under the shared
+    checkpoint folder and read it back; a lost executor then re-reads those
+    files instead of repeating the cleaning, and later reads are pruned to the
+    columns they use.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -84,11 +84,15 @@ def candidate_rows(current: DataFrame, batches: DataFrame) -> DataFrame:
         .where(_grant().between(F.col("w_from"), F.col("w_to")))
         .select(*CONTRACT_COLUMNS, F.col("batch_id").alias("source"))
     )
-    rows = start.unionByName(returned).withColumn("grant_date", _grant())
-    arr = _windows_array(batches)
+    # The windows are bound to a column first: a subquery cannot sit inside a lambda.
+    rows = start.unionByName(returned).withColumn("grant_date", _grant()).withColumn(
+        "__windows", _windows_array(batches)
+    )
     g, s = F.col("grant_date"), F.col("source")
-    covering = F.filter(arr, lambda w: (w["batch_id"] > s) & (g >= w["w_from"]) & (g <= w["w_to"]))
-    return rows.withColumn("next_cover", F.array_min(F.transform(covering, lambda w: w["batch_id"])))
+    covering = F.filter(F.col("__windows"), lambda w: (w["batch_id"] > s) & (g >= w["w_from"]) & (g <= w["w_to"]))
+    return rows.withColumn("next_cover", F.array_min(F.transform(covering, lambda w: w["batch_id"]))).drop(
+        "__windows"
+    )
 
 
 def apply_batches(current: DataFrame, batches: DataFrame) -> DataFrame:
