@@ -11,17 +11,12 @@ single time per row and the expression stays small when later stages inline it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATOR = "; "
-
+from procura.functions.binding import let as _let
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
-    return F.transform(F.array(value), body).getItem(0)
+SEPARATOR = "; "
 
 
 def _python_text(v: Column) -> Column:

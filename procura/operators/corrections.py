@@ -29,6 +29,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procura.functions.binding import let
+
 ASSIGN_SUFFIX = "_new"
 
 
@@ -176,19 +178,54 @@ def apply_drops(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(~F.coalesce(_drop_condition(res, drops), F.lit(False)))
 
 
+def _state_condition(res: _Resolver, state: Column, conditions: Sequence[tuple[str, Any]]) -> Column:
+    cond = F.lit(True)
+    for key, value in conditions:
+        name = res.column(key)
+        cond = cond & F.coalesce(state[name] == res.value(name, value), F.lit(False))
+    return cond
+
+
 def apply_fixes(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Apply fix rules in order, one assignment at a time.
+
+    The columns the rules read or write travel as one struct; every assignment
+    is a step that binds the previous struct once (``let``) and rebuilds it.
+    The plan therefore grows linearly with the number of assignments, also when
+    a later filter on an assigned column is pushed down through the rules.
+    """
     res = _Resolver(df)
     fixes = [r for r in ordered(rules) if r.section == "Fix"]
     _check(res, fixes)
-    out = df
-    for r in fixes:
-        if not r.items or not r.assignments:
-            continue
-        for key, value in r.assignments:
-            name = res.column(key)
-            cond = _condition(res, r.conditions)
-            out = out.withColumn(name, F.when(cond, res.value(name, value)).otherwise(F.col(f"`{name}`")))
-    return out
+    steps = [
+        (r, res.column(key), value)
+        for r in fixes
+        if r.items and r.assignments
+        for key, value in r.assignments
+    ]
+    if not steps:
+        return df
+    assigned = list(dict.fromkeys(name for _, name, _ in steps))
+    involved = list(dict.fromkeys(assigned + [res.column(k) for r, _, _ in steps for k, _ in r.conditions]))
+    state = F.struct(*[F.col(f"`{c}`").alias(c) for c in involved])
+    def step(rule: Rule, name: str, value: Any):
+        def body(s: Column) -> Column:
+            cond = _state_condition(res, s, rule.conditions)
+            return F.struct(
+                *[
+                    (F.when(cond, res.value(name, value)).otherwise(s[c]) if c == name else s[c]).alias(c)
+                    for c in involved
+                ]
+            )
+
+        return body
+
+    for rule, name, value in steps:
+        state = let(state, step(rule, name, value))
+    fixed = df.withColumn("__fixed", state)
+    return fixed.select(
+        *[F.col("__fixed")[c].alias(c) if c in assigned else F.col(f"`{c}`") for c in df.columns]
+    )
 
 
 def apply_corrections(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from procura.functions.dates import iso_date
 from procura.operators.reports import METRICS, tag_terms
 
-AMOUNT = F.col("AmountToPay")
-
 
 def _amount0() -> Column:
-    return F.coalesce(AMOUNT.cast("double"), F.lit(0.0))
+    return F.coalesce(F.col("AmountToPay").cast("double"), F.lit(0.0))
 
 
 def _grant() -> Column:
@@ -240,7 +238,7 @@ def amount_bands_by_period(df: DataFrame, terms: DataFrame) -> DataFrame:
     """Per (term, band): rows and summed amounts over fixed amount bands."""
     return (
         with_terms(df, terms)
-        .groupBy("period", amount_band(AMOUNT).alias("band"))
+        .groupBy("period", amount_band(F.col("AmountToPay")).alias("band"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum(_amount0()).alias("amount"))
     )
 

@@ -300,3 +300,76 @@ def contract_duration_by_service(df: DataFrame) -> DataFrame:
     )
     med = group_medians(rows, ["service"], "duration").select("service", F.col("median").alias("median_days"))
     return stats.join(med, on="service", how="left").select("service", "rows", "median_days", "max_days")
+
+
+# Reference SQL (DuckDB) over the raw register table, used by the tests.
+DUPLICATE_ROWS_SQL = """
+SELECT ContractId, ContractNumber, Contractors, DateOfGrant, EffectiveDateFrom, EffectiveDateTo,
+       AmountToPay, Service, ServiceGroup, EntityId, EntityName, CancellationDate, year,
+       COUNT(*) AS copies
+FROM contract_records
+GROUP BY ALL
+HAVING COUNT(*) >= 2
+"""
+
+CONTRACT_ID_CONFLICTS_SQL = """
+WITH r AS (
+  SELECT ContractId, EntityId,
+         regexp_replace(upper(trim(ContractNumber)), '-[A-Z]$', '') AS base
+  FROM contract_records WHERE ContractId IS NOT NULL
+)
+SELECT ContractId,
+       list_sort(list(DISTINCT EntityId) FILTER (WHERE EntityId IS NOT NULL)) AS entity_ids,
+       list_sort(list(DISTINCT base) FILTER (WHERE base IS NOT NULL)) AS numbers,
+       COUNT(*) AS rows
+FROM r GROUP BY ContractId
+HAVING COUNT(DISTINCT EntityId) >= 2 OR COUNT(DISTINCT base) >= 2
+"""
+
+SAMPLED_AUDIT_SQL = """
+WITH per AS (
+  SELECT EntityId, ContractId, COUNT(*) AS rows, SUM(COALESCE(AmountToPay, 0)) AS amount
+  FROM contract_records WHERE ContractId IS NOT NULL GROUP BY EntityId, ContractId
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY EntityId
+    ORDER BY (CAST(ContractId AS HUGEINT) * 2654435761) % 4294967296, ContractId) AS sample_rank
+  FROM per
+)
+SELECT EntityId, ContractId, CAST(sample_rank AS INTEGER) AS sample_rank, rows, amount
+FROM ranked WHERE sample_rank <= 20
+"""
+
+ENTITY_NAME_VARIANTS_SQL = """
+WITH k AS (
+  SELECT EntityId, EntityName,
+         regexp_replace(lower(coalesce(EntityName, '')), '[^0-9a-z]+', '', 'g') AS key
+  FROM contract_records
+), top AS (
+  SELECT EntityId, EntityName AS top_name,
+         ROW_NUMBER() OVER (PARTITION BY EntityId ORDER BY COUNT(*) DESC, EntityName) AS rn
+  FROM k WHERE EntityName IS NOT NULL GROUP BY EntityId, EntityName
+)
+SELECT k.EntityId, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE EntityName IS NULL) AS null_names,
+       COUNT(DISTINCT EntityName) AS names,
+       COUNT(DISTINCT key) FILTER (WHERE key <> '') AS keys,
+       any_value(top.top_name) AS top_name
+FROM k LEFT JOIN top ON top.EntityId = k.EntityId AND top.rn = 1
+GROUP BY k.EntityId
+"""
+
+SERVICE_GROUP_CONFLICTS_SQL = """
+WITH k AS (
+  SELECT regexp_replace(lower(coalesce(Service, '')), '[^0-9a-z]+', '', 'g') AS service_key,
+         regexp_replace(lower(coalesce(ServiceGroup, '')), '[^0-9a-z]+', '', 'g') AS group_key
+  FROM contract_records
+), per AS (
+  SELECT service_key, group_key, COUNT(*) AS rows FROM k
+  WHERE service_key <> '' AND group_key <> '' GROUP BY ALL
+)
+SELECT service_key, group_key, rows,
+       CAST(ROW_NUMBER() OVER (PARTITION BY service_key ORDER BY rows DESC, group_key) AS INTEGER) AS group_rank
+FROM per
+WHERE service_key IN (SELECT service_key FROM per GROUP BY service_key HAVING COUNT(*) >= 2)
+"""

@@ -64,17 +64,25 @@ def _keyed(spark, root):
     return cleaning.keyed_rows(_records(spark, root))
 
 
+def _keyed_once(spark, root):
+    """Keyed rows (stages one and two) written once.  Name merging reads them
+    twice (to count spellings and to rewrite rows), as does every report."""
+    return materialize(_keyed(spark, root))
+
+
 def _merged(spark, root):
-    return cleaning.merged_rows(_records(spark, root))
+    return names.merge_names(_keyed_once(spark, root))
 
 
 def _clean(spark, root):
-    return cleaning.clean_contracts(_records(spark, root), _rules(spark, root))
+    return corrections.apply_corrections(_merged(spark, root), _rules(spark, root))
 
 
 def _clean_once(spark, root):
-    """Cleaned rows, computed once for jobs that read them in several branches."""
-    return materialize(_clean(spark, root))
+    """Cleaned rows for jobs that read them in several branches: the expensive
+    parsing is materialized with the keyed stage; merging and rules are joins
+    and projections over it."""
+    return _clean(spark, root)
 
 
 def _anomaly_rows(spark, root):
@@ -104,6 +112,7 @@ def name_keys_stage(spark: SparkSession, root: str) -> DataFrame:
     return _keyed(spark, root)
 
 
+
 def merge_names_stage(spark: SparkSession, root: str) -> DataFrame:
     return _merged(spark, root)
 
@@ -144,7 +153,7 @@ def name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def variant_summary(spark: SparkSession, root: str) -> DataFrame:
-    return names.variant_summary(_keyed(spark, root))
+    return names.variant_summary(_keyed_once(spark, root))
 
 
 def canonical_names(spark: SparkSession, root: str) -> DataFrame:
@@ -152,15 +161,15 @@ def canonical_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_impact(spark: SparkSession, root: str) -> DataFrame:
-    return names.merge_impact(_keyed(spark, root))
+    return names.merge_impact(_keyed_once(spark, root))
 
 
 def top_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return names.top_name_conflicts(_keyed(spark, root), "Contractors")
+    return names.top_name_conflicts(_keyed_once(spark, root), "Contractors")
 
 
 def name_splits_across_years(spark: SparkSession, root: str) -> DataFrame:
-    return names.name_splits_across_years(_keyed(spark, root), "Contractors")
+    return names.name_splits_across_years(_keyed_once(spark, root), "Contractors")
 
 
 def contractor_key_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -168,15 +177,15 @@ def contractor_key_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_variant_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.name_variant_clusters(_keyed(spark, root))
+    return graphs.name_variant_clusters(_keyed_once(spark, root))
 
 
 def co_contractor_components(spark: SparkSession, root: str) -> DataFrame:
-    return graphs.co_contractor_components(normalize.normalize_dates(_records(spark, root)))
+    return graphs.co_contractor_components(materialize(normalize.normalize_dates(_records(spark, root))))
 
 
 def entity_name_variants_by_id(spark: SparkSession, root: str) -> DataFrame:
-    return profiles.entity_name_variants_by_id(_keyed(spark, root))
+    return profiles.entity_name_variants_by_id(_keyed_once(spark, root))
 
 
 def service_group_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +354,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_hitter_contractors(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.heavy_hitter_contractors(_keyed(spark, root))
+    return sketches.heavy_hitter_contractors(_keyed_once(spark, root))
 
 
 # --- landing ------------------------------------------------------------------------------

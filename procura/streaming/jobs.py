@@ -254,3 +254,11 @@ def anomaly_alert_stream(
     newest = touched.groupBy("contractor").agg(F.max(EPOCH).alias(EPOCH))
     alerts = spark.read.parquet(alerts_path)
     return alerts.join(newest, on=["contractor", EPOCH], how="inner").drop(EPOCH)
+
+
+# Reference SQL (DuckDB) for the final state of the running agency totals.
+ENTITY_SPEND_SQL = """
+SELECT EntityId, COUNT(*) AS rows, COUNT(DISTINCT ContractId) AS contracts,
+       SUM(COALESCE(AmountToPay, 0)) AS amount, MAX(AmountToPay) AS max_amount
+FROM contract_records GROUP BY EntityId
+"""
