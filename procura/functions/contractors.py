@@ -18,6 +18,9 @@ from procura.functions.binding import let as _let
 
 SEPARATOR = "; "
 
+# The usual shape, one object with a non-empty plain name: [{"Name": "..."}].
+_SINGLE_NAME = r'^\s*\[\s*\{\s*"Name"\s*:\s*"([^"\\]+)"\s*\}\s*\]\s*$'
+
 
 def _python_text(v: Column) -> Column:
     """Text of a JSON value as the register's tools print it: strings as
@@ -76,4 +79,5 @@ def flatten_contractors(c: Column | str) -> Column:
             .otherwise(_python_text(v))
         )
 
-    return _let(F.try_parse_json(F.regexp_replace(c, r"^\s+|\s+$", "")), body)
+    general = _let(F.try_parse_json(F.regexp_replace(c, r"^\s+|\s+$", "")), body)
+    return F.when(c.rlike(_SINGLE_NAME), F.regexp_extract(c, _SINGLE_NAME, 1)).otherwise(general)

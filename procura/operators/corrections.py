@@ -222,6 +222,15 @@ def apply_fixes(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     for rule, name, value in steps:
         state = let(state, step(rule, name, value))
+    # Conditions on columns no rule assigns hold or fail for good, so rows that
+    # meet none of them skip the chain; the rules only touch the rows they name.
+    may_match = F.lit(False)
+    rules_with_steps = list({id(r): r for r, _, _ in steps}.values())
+    for rule in rules_with_steps:
+        fixed_conds = [(k, v) for k, v in rule.conditions if res.column(k) not in assigned]
+        may_match = may_match | _condition(res, fixed_conds)
+    original = F.struct(*[F.col(f"`{c}`").alias(c) for c in involved])
+    state = F.when(may_match, state).otherwise(original)
     fixed = df.withColumn("__fixed", state)
     return fixed.select(
         *[F.col("__fixed")[c].alias(c) if c in assigned else F.col(f"`{c}`") for c in df.columns]

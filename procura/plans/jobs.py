@@ -79,10 +79,8 @@ def _clean(spark, root):
 
 
 def _clean_once(spark, root):
-    """Cleaned rows for jobs that read them in several branches: the expensive
-    parsing is materialized with the keyed stage; merging and rules are joins
-    and projections over it."""
-    return _clean(spark, root)
+    """Cleaned rows written once, for jobs that read them in several branches."""
+    return materialize(_clean(spark, root))
 
 
 def _anomaly_rows(spark, root):
