@@ -38,8 +38,9 @@ def contract_features(rows: DataFrame) -> DataFrame:
     """One row per non-NULL ContractId with numeric features."""
     amount = F.col("AmountToPay").cast("double")
     key = F.coalesce(F.col("normalized_Contractors"), F.lit(""))
+    # Mean log amount per contractor: order-insensitive, so reruns agree.
     typical = rows.where(amount.isNotNull()).groupBy(key.alias("k")).agg(
-        F.percentile_approx(F.abs(amount), 0.5, 1000).alias("typical")
+        F.avg(_log10(amount)).alias("typical_log")
     )
     per = (
         rows.where(F.col("ContractId").isNotNull())
@@ -55,7 +56,7 @@ def contract_features(rows: DataFrame) -> DataFrame:
     return per.join(typical, on="k", how="left").select(
         "ContractId",
         _log10(m).alias("log_max"),
-        (_log10(m) - _log10(F.coalesce(F.col("typical"), m))).alias("log_ratio"),
+        (_log10(m) - F.coalesce(F.col("typical_log"), _log10(m))).alias("log_ratio"),
         ((F.pmod(m, F.lit(1000.0)) == 0) & (m > 0)).cast("double").alias("round_thousands"),
         (F.pmod(m * 100, F.lit(100.0)) == 0).cast("double").alias("no_cents"),
         _log10(F.col("rows").cast("double")).alias("log_rows"),
@@ -96,7 +97,8 @@ def train_and_score(rows: DataFrame, reviews: DataFrame) -> tuple[DataFrame, flo
         auc = BinaryClassificationEvaluator(
             rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
         ).evaluate(test)
-    scores = score(feats).select("ContractId", F.col("p_fix").cast("double").alias("p_fix"))
+    # Gradient sums depend on row order in their last bits; rounding keeps reruns identical.
+    scores = score(feats).select("ContractId", F.round(F.col("p_fix"), 9).cast("double").alias("p_fix"))
     return scores, auc
 
 
