@@ -1,8 +1,9 @@
 """Cleaning stage one and two: date and contractor rewriting, name keys.
 
-Each operator is a narrow projection: no shuffle, and all expressions are
-JVM-side so the whole stage runs in one whole-stage-codegen span next to the
-Parquet scan.
+Each operator is a narrow projection next to the Parquet scan: no shuffle, no
+Python.  Date rewriting and keys are plain Catalyst expressions; contractor
+lists that are not a single ``{"Name": ...}`` object go through variant
+functions and lambdas, which Spark evaluates without generated code.
 """
 
 from __future__ import annotations
@@ -155,3 +156,43 @@ def misfiled_rows(raw: DataFrame, cutoff: int = MILLIS_CUTOFF) -> DataFrame:
         raw.select("ContractId", "ContractNumber", "year", g.alias("grant_date"))
         .where(F.col("grant_date").isNotNull() & (F.year("grant_date") != F.col("year")))
     )
+
+
+# Reference SQL (DuckDB) for the date-reading queries, used by the tests.
+# REGISTER_TS reads one raw date text ({c}) as a timestamp, NULL when unreadable.
+REGISTER_TS = r"""
+CASE
+  WHEN regexp_matches({c}, '^/Date\((-?[0-9]+).*\)/$') THEN (
+    SELECT CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(CAST(ms * 1000 AS BIGINT)) END
+    FROM (SELECT CASE WHEN abs(n) > 1000000000000 THEN n ELSE n * 1000 END AS ms
+          FROM (SELECT TRY_CAST(regexp_extract({c}, '^/Date\((-?[0-9]+)', 1) AS HUGEINT) AS n)))
+  WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,9}})?)?)?$')
+    THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP)
+  WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$')
+    THEN coalesce(try_strptime({c}, '%m/%d/%Y'), try_strptime({c}, '%d/%m/%Y'))
+END
+"""
+
+MISFILED_ROWS_SQL = f"""
+SELECT ContractId, ContractNumber, year, grant_date FROM (
+  SELECT ContractId, ContractNumber, year,
+         CAST({REGISTER_TS.format(c="DateOfGrant")} AS DATE) AS grant_date
+  FROM contract_records)
+WHERE grant_date IS NOT NULL AND year(grant_date) <> year
+"""
+
+_ISO_TEXT = "strftime({t}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN microsecond({t}) % 1000000 <> 0 THEN '.' || strftime({t}, '%f') ELSE '' END"
+
+UNREADABLE_DATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT year, '{col}' AS column_name, {col} AS value,
+       coalesce({_ISO_TEXT.format(t="(" + REGISTER_TS.format(c=col) + ")")}, {col}) AS rewritten
+FROM contract_records"""
+    for col in DATE_COLUMNS
+)
+UNREADABLE_DATES_SQL = f"""
+SELECT year, column_name, COUNT(*) AS unreadable, COUNT(DISTINCT value) AS distinct_values, MIN(value) AS sample
+FROM ({UNREADABLE_DATES_SQL})
+WHERE value IS NOT NULL AND rewritten = value
+  AND NOT regexp_matches(value, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?$')
+GROUP BY year, column_name
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from procura.operators import profiles
+from procura.operators import normalize, profiles
 from procura.plans import jobs
 from procura.streaming import jobs as streams
 
@@ -19,6 +19,8 @@ CASES = [
     ("entity_name_variants_by_id", jobs.entity_name_variants_by_id, profiles.ENTITY_NAME_VARIANTS_SQL),
     ("service_group_conflicts", jobs.service_group_conflicts, profiles.SERVICE_GROUP_CONFLICTS_SQL),
     ("stream_entity_spend", jobs.stream_entity_spend, streams.ENTITY_SPEND_SQL),
+    ("misfiled_year_rows", jobs.misfiled_year_rows, normalize.MISFILED_ROWS_SQL),
+    ("unreadable_dates_report", jobs.unreadable_dates_report, normalize.UNREADABLE_DATES_SQL),
 ]
 
 
