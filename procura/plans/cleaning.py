@@ -8,8 +8,8 @@ Stages, each a DataFrame operator:
 4. ``apply_corrections``- hand-written drop and fix rules.
 
 The whole chain is one lazy plan: stages 1, 2 and 4 are narrow projections
-that fuse with the scan; stage 3 adds one aggregation shuffle (all four name
-maps at once) and the map joins.  Writing intermediate stages is optional.
+that fuse with the scan; stage 3 adds one small aggregation per name column
+and the map joins, broadcast when the measured map is small.  Writing intermediate stages is optional.
 """
 
 from __future__ import annotations
