@@ -44,7 +44,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash placement is repeatable on retry without the sort that a
+        # round-robin shuffle needs for that.
+        return df.repartition(cores, "ContractId", "DateOfGrant", "AmountToPay")
     return df
 
 
