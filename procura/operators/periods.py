@@ -322,3 +322,18 @@ def correction_impact_on_shares(
         return F.abs(F.col(x) - F.col(y)) > F.lit(tolerance) * scale
 
     return j.where(moved("amount_before", "amount_after") | moved("pct_before", "pct_after"))
+
+
+# Reference SQL (DuckDB) for period_counts over cleaned rows in a view named
+# clean_rows and the terms table.
+PERIOD_COUNTS_SQL = """
+WITH r AS (
+  SELECT TRY_CAST(regexp_extract(DateOfGrant, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS g,
+         ContractId, COALESCE(AmountToPay, 0.0) AS amount
+  FROM clean_rows
+)
+SELECT t.period, t.date_from, t.date_to, COUNT(r.g) AS rows, COUNT(DISTINCT r.ContractId) AS contracts,
+       COALESCE(SUM(r.amount), 0.0) AS amount
+FROM terms t LEFT JOIN r ON r.g BETWEEN t.date_from AND t.date_to
+GROUP BY t.period, t.date_from, t.date_to
+"""

@@ -41,3 +41,37 @@ def test_category_report_matches_sql(spark, clean_path, metric, period):
     norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
     assert norm(got) == norm(expected)
     assert len(got) > 0
+
+
+def test_period_counts_match_sql(spark, data_root, clean_path):
+    from procura.operators import periods
+    from procura.sources.tables import read_table
+
+    root = os.path.join(data_root, "sf0.01")
+    terms = read_table(spark, root, "terms")
+    got = periods.period_counts(spark.read.parquet(clean_path), terms).collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW clean_rows AS SELECT * FROM read_parquet('{clean_path}/*.parquet')")
+    con.execute(f"CREATE VIEW terms AS SELECT * FROM read_parquet('{root}/terms.parquet')")
+    expected = con.execute(periods.PERIOD_COUNTS_SQL).fetchall()
+    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    assert norm(got) == norm(expected)
+
+
+def test_anomalies_match_sql(spark, data_root):
+    from procura.operators import anomalies
+
+    root = os.path.join(data_root, "sf0.01")
+    keyed = cleaning.keyed_rows(cleaning.load_records(spark, root)).select(
+        "normalized_Contractors", "AmountToPay", "ContractId"
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "keyed")
+    keyed.write.parquet(path)
+    rows = spark.read.parquet(path)
+    got = anomalies.robust_anomalies(rows).collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW keyed_rows AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    expected = con.execute(anomalies.ROBUST_ANOMALIES_SQL).fetchall()
+    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    assert len(got) > 100
+    assert norm(got) == norm(expected)
