@@ -75,3 +75,25 @@ def test_anomalies_match_sql(spark, data_root):
     norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
     assert len(got) > 100
     assert norm(got) == norm(expected)
+
+
+@pytest.mark.parametrize("column", ["Contractors", "EntityName", "Service", "ServiceGroup"])
+def test_canonical_names_and_merge_match_sql(spark, data_root, column):
+    from procura.operators import names
+
+    root = os.path.join(data_root, "sf0.01")
+    keyed = cleaning.keyed_rows(cleaning.load_records(spark, root))
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "keyed")
+    keyed.write.parquet(path)
+    rows = spark.read.parquet(path)
+    key = f"normalized_{column}"
+    got = names.canonical_names(rows, column).collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW keyed_rows AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    expected = con.execute(names.CANONICAL_NAMES_SQL.format(raw=column, key=key)).fetchall()
+    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    assert norm(got) == norm(expected)
+    # Every merged row carries the canonical spelling of its (year, key).
+    canon = {(r[0], r[1]): r[2] for r in expected}
+    merged = names.merge_names(rows).select("year", key, column).collect()
+    assert all(r[2] == canon[(r[0], r[1])] for r in merged if r[1])
