@@ -373,3 +373,38 @@ SELECT service_key, group_key, rows,
 FROM per
 WHERE service_key IN (SELECT service_key FROM per GROUP BY service_key HAVING COUNT(*) >= 2)
 """
+
+# Reference SQL (DuckDB) over cleaned rows in a view named clean_rows.
+CONTRACTOR_SPEND_BY_YEAR_SQL = """
+WITH r AS (
+  SELECT Contractors AS contractor, ContractId, COALESCE(AmountToPay, 0.0) AS amount,
+         year(TRY_CAST(regexp_extract(DateOfGrant, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)) AS grant_year,
+         TRY_CAST(regexp_extract(CancellationDate, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) IS NOT NULL AS cancelled
+  FROM clean_rows
+)
+SELECT contractor, CAST(grant_year AS INTEGER) AS grant_year, COUNT(*) AS rows, COUNT(DISTINCT ContractId) AS contracts,
+       SUM(amount) AS amount, COUNT(DISTINCT ContractId) FILTER (WHERE cancelled) AS cancelled
+FROM r WHERE contractor IS NOT NULL AND grant_year IS NOT NULL
+GROUP BY ALL
+"""
+
+ENTITY_SPEND_BY_YEAR_SQL = """
+WITH r AS (
+  SELECT EntityId, EntityName, ContractId, COALESCE(AmountToPay, 0.0) AS amount,
+         year(TRY_CAST(regexp_extract(DateOfGrant, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE)) AS grant_year
+  FROM clean_rows
+), per AS (
+  SELECT EntityId, CAST(grant_year AS INTEGER) AS grant_year, COUNT(*) AS rows,
+         COUNT(DISTINCT ContractId) AS contracts, SUM(amount) AS amount
+  FROM r WHERE grant_year IS NOT NULL GROUP BY ALL
+), names AS (
+  SELECT EntityId, EntityName AS entity_name,
+         ROW_NUMBER() OVER (PARTITION BY EntityId ORDER BY COUNT(*) DESC, EntityName) AS rn
+  FROM r WHERE EntityName IS NOT NULL GROUP BY EntityId, EntityName
+)
+SELECT p.EntityId, p.grant_year, n.entity_name, p.rows, p.contracts, p.amount,
+       CASE WHEN q.amount IS NOT NULL AND q.amount <> 0 THEN p.amount / q.amount - 1 END AS yoy
+FROM per p
+LEFT JOIN per q ON q.EntityId = p.EntityId AND q.grant_year = p.grant_year - 1
+LEFT JOIN names n ON n.EntityId = p.EntityId AND n.rn = 1
+"""

@@ -97,3 +97,18 @@ def test_canonical_names_and_merge_match_sql(spark, data_root, column):
     canon = {(r[0], r[1]): r[2] for r in expected}
     merged = names.merge_names(rows).select("year", key, column).collect()
     assert all(r[2] == canon[(r[0], r[1])] for r in merged if r[1])
+
+
+@pytest.mark.parametrize("name", ["contractor_spend_by_year", "entity_spend_by_year"])
+def test_yearly_spend_matches_sql(spark, clean_path, name):
+    from procura.operators import profiles
+
+    query = getattr(profiles, name)
+    sql = getattr(profiles, name.upper() + "_SQL")
+    got = query(spark.read.parquet(clean_path))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW clean_rows AS SELECT * FROM read_parquet('{clean_path}/*.parquet')")
+    expected = con.execute(sql).fetchall()
+    cols = [d[0] for d in con.description]
+    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    assert norm(got.select(*cols).collect()) == norm(expected)
