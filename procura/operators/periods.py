@@ -337,3 +337,35 @@ SELECT t.period, t.date_from, t.date_to, COUNT(r.g) AS rows, COUNT(DISTINCT r.Co
 FROM terms t LEFT JOIN r ON r.g BETWEEN t.date_from AND t.date_to
 GROUP BY t.period, t.date_from, t.date_to
 """
+
+AMOUNT_BANDS_SQL = """
+WITH r AS (
+  SELECT TRY_CAST(regexp_extract(DateOfGrant, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS g, AmountToPay AS a
+  FROM clean_rows
+)
+SELECT t.period,
+       CASE WHEN a IS NULL THEN 'null' WHEN a < 0 THEN 'negative' WHEN a = 0 THEN 'zero'
+            WHEN a < 1000 THEN 'lt_1k' WHEN a < 10000 THEN '1k_10k' WHEN a < 100000 THEN '10k_100k'
+            WHEN a < 1000000 THEN '100k_1m' WHEN a < 10000000 THEN '1m_10m' ELSE 'ge_10m' END AS band,
+       COUNT(*) AS rows, SUM(COALESCE(a, 0.0)) AS amount
+FROM r JOIN terms t ON r.g BETWEEN t.date_from AND t.date_to
+GROUP BY ALL
+"""
+
+CANCELLATION_RATE_SQL = """
+WITH r AS (
+  SELECT t.period, EntityId, ContractId,
+         TRY_CAST(regexp_extract(CancellationDate, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) IS NOT NULL AS c
+  FROM clean_rows
+  JOIN terms t ON TRY_CAST(regexp_extract(DateOfGrant, '^([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) BETWEEN t.date_from AND t.date_to
+  WHERE ContractId IS NOT NULL
+), per AS (
+  SELECT period, EntityId, COUNT(DISTINCT ContractId) AS contracts, COUNT(DISTINCT ContractId) FILTER (WHERE c) AS cancelled
+  FROM r GROUP BY ALL
+), term AS (
+  SELECT period, COUNT(DISTINCT ContractId) FILTER (WHERE c) AS term_cancelled FROM r GROUP BY period
+)
+SELECT per.period, EntityId, contracts, cancelled, cancelled / contracts * 100 AS rate_pct,
+       CASE WHEN term_cancelled = 0 THEN 0.0 ELSE cancelled / term_cancelled * 100 END AS share_pct
+FROM per JOIN term USING (period)
+"""

@@ -112,3 +112,19 @@ def test_yearly_spend_matches_sql(spark, clean_path, name):
     cols = [d[0] for d in con.description]
     norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
     assert norm(got.select(*cols).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("name,sql_name", [("amount_bands_by_period", "AMOUNT_BANDS_SQL"), ("cancellation_rate_by_entity", "CANCELLATION_RATE_SQL")])
+def test_term_reports_match_sql(spark, data_root, clean_path, name, sql_name):
+    from procura.operators import periods
+    from procura.sources.tables import read_table
+
+    root = os.path.join(data_root, "sf0.01")
+    got = getattr(periods, name)(spark.read.parquet(clean_path), read_table(spark, root, "terms"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW clean_rows AS SELECT * FROM read_parquet('{clean_path}/*.parquet')")
+    con.execute(f"CREATE VIEW terms AS SELECT * FROM read_parquet('{root}/terms.parquet')")
+    expected = con.execute(getattr(periods, sql_name)).fetchall()
+    cols = [d[0] for d in con.description]
+    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    assert norm(got.select(*cols).collect()) == norm(expected)
