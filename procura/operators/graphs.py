@@ -1,11 +1,13 @@
 """Connected components of name graphs.
 
-``connected_components`` is min-label propagation on DataFrames: every node
-takes the smallest label among itself and its neighbours, then jumps to the
-label of its label (pointer jumping), until no label changes.  Each round is
-a join and a grouped ``min`` (partial aggregation), and the labels are
-checkpointed into the session's checkpoint folder so the lineage stays short
-and a lost executor only repeats the current round.
+``connected_components`` alternates two steps on an edge list until it stands still:
+every node hands the smallest node it knows of to its larger neighbours, then to its
+smaller ones.  Both keep the components as they are and shrink the graph towards stars
+around each component's smallest node, in a number of rounds that grows with the
+logarithm of the component's size, also for long chains.  Each round is a grouped
+``min`` (partially aggregated before the shuffle) and a join back; edges are
+checkpointed into the session's checkpoint folder, so a lost executor only repeats the
+current round.
 
 Dense groups are never expanded into all their pairs: nodes that are mutually
 linked (the keys one substitution apart, the contractors of one contract) are
@@ -24,39 +26,31 @@ from procura.session import checkpoint_dir
 HUB = "~"
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)`` for every node of an undirected edge list ``(src, dst)``;
-    ``label`` is the smallest node id of the node's component."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = (
-        both.groupBy(F.col("src").alias("node"))
-        .agg(F.min("dst").alias("m"))
-        .select("node", F.least(F.col("node"), F.col("m")).alias("label"))
-    ).checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among the neighbours.
-        nb = both.join(labels.withColumnRenamed("node", "dst"), on="dst", how="inner").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("nb"))
-        step = labels.join(nb, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label")
-        )
-        # Pointer jumping: adopt the label of the label.
-        jumped = step.alias("a").join(
-            step.select(F.col("node").alias("l"), F.col("label").alias("ll")), F.col("a.label") == F.col("l"), "left"
-        ).select("node", F.least(F.col("a.label"), F.coalesce(F.col("ll"), F.col("a.label"))).alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), on="node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+def _hand_on(edges: DataFrame) -> DataFrame:
+    """Link every neighbour ``v`` of ``u`` to the smallest of ``u`` and its neighbours."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return edges.join(least, "u")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node of an undirected edge list ``(src, dst)`` that
+    has an edge to another; ``label`` is the smallest node id of the node's component."""
+    checkpoint_dir(edges.sparkSession)
+    both = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    stars, before = both.where("u > v").distinct().checkpoint(), None
+    while True:
+        # Each edge runs from its larger node u to its smaller one v.
+        either_way = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = _hand_on(either_way).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        told = _hand_on(larger)
+        smaller = told.select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
+        stars = smaller.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u > v").distinct().checkpoint()
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if now == before:
+            break
+        before = now
+    # The smallest nodes have no edge of their own.
+    return stars.select(F.explode(F.array("u", "v")).alias("node"), F.col("v").alias("label")).distinct()
 
 
 def _substitution_hubs(keys: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ own shuffle and checkpoint configuration is kept.
 
 from __future__ import annotations
 
-import os
+import atexit
+import contextlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +39,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is made
-    and registered; on a cluster the setting is always read from the session.
+    Only a session that runs on one machine may leave it unset; it then gets a fresh
+    local folder.  On a cluster executors couldn't read each other's local files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="procura-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -53,9 +57,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one job's staged tables under the checkpoint folder."""
-    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+_staged: list = []
+
+
+def _remove_staged() -> None:
+    """Remove the tables that ``materialize`` wrote in this process."""
+    for path, configuration in _staged:
+        with contextlib.suppress(Exception):  # the JVM may be gone already
+            path.getFileSystem(configuration).delete(path, True)
+
+
+atexit.register(_remove_staged)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,9 +80,11 @@ def materialize(df: DataFrame) -> DataFrame:
     branches write it once as Parquet into a new folder under the shared
     checkpoint folder and read it back; a lost executor then re-reads those
     files instead of repeating the cleaning, and later reads are pruned to the
-    columns they use.
+    columns they use.  The folder is removed when the process ends, since the
+    result may be read until then.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "stage")
     df.write.parquet(path)
+    _staged.append((spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()))
     return spark.read.schema(df.schema).parquet(path)

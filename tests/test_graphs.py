@@ -64,3 +64,17 @@ def test_co_contractor_components(spark):
         "e": ("e", 2, 0),
         "f": ("e", 2, 0),
     }
+
+
+def test_long_chain_is_one_component(spark):
+    import random
+
+    nodes = list(range(5000))
+    random.Random(0).shuffle(nodes)
+    edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (9001, 9000), (9000, 9000)], "src bigint, dst bigint")
+    found = {r.node: r.label for r in graphs.connected_components(edges).collect()}
+    assert found == {**dict.fromkeys(nodes, 0), 9000: 9000, 9001: 9000}
+
+
+def test_components_of_no_edges(spark):
+    assert graphs.connected_components(spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
