@@ -6,8 +6,8 @@ smaller ones.  Both keep the components as they are and shrink the graph towards
 around each component's smallest node, in a number of rounds that grows with the
 logarithm of the component's size, also for long chains.  Each round is a grouped
 ``min`` (partially aggregated before the shuffle) and a join back; edges are
-checkpointed into the session's checkpoint folder, so a lost executor only repeats the
-current round.
+written to the session's checkpoint folder, so a lost executor only repeats the current
+round.
 
 Dense groups are never expanded into all their pairs: nodes that are mutually
 linked (the keys one substitution apart, the contractors of one contract) are
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.functions.keys import name_key
-from procura.session import checkpoint_dir
+from procura.session import materialize
 
 HUB = "~"
 
@@ -35,16 +35,15 @@ def _hand_on(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for every node of an undirected edge list ``(src, dst)`` that
     has an edge to another; ``label`` is the smallest node id of the node's component."""
-    checkpoint_dir(edges.sparkSession)
     both = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    stars, before = both.where("u > v").distinct().checkpoint(), None
+    stars, before = materialize(both.where("u > v").distinct()), None
     while True:
         # Each edge runs from its larger node u to its smaller one v.
         either_way = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = _hand_on(either_way).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         told = _hand_on(larger)
         smaller = told.select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
-        stars = smaller.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u > v").distinct().checkpoint()
+        stars = materialize(smaller.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u > v").distinct())
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == before:
             break
