@@ -10,9 +10,13 @@ connect.  Words are compared in lower case and without punctuation.
    first.  A shingle stops when its next arrival comes after the last slot's first.
    Slots agree with the probability Jaccard similarity of the weighted shingles.
 3. Signatures are cut into bands; texts that agree in a band share a bucket.
-4. In each bucket every text is compared with the first one, by its shingles.
-5. Texts that this leaves apart from most of their bucket are compared with the rest
-   of it, so no link is lost; a sketch of the signatures rules out most such pairs.
+4. In each bucket every text is compared, by its shingles, with the one that meets the
+   most others in all its buckets: of many edited copies, usually the original.
+5. A text that isn't linked to that centre may still be linked to others.  If so, they
+   share a shingle that the centre lacks, or the other is shorter than the centre (else
+   they would have no more in common than the text and the centre have).  Texts of
+   different classes that share such a shingle are compared with the shortest of them,
+   and so on until nothing is open.  No step makes all pairs of a bucket.
 
 A null text, and a document without an id, is alone in its class.  Texts without a
 word are alike only if they are equal.  Rows that share an id are one document.
@@ -34,9 +38,6 @@ from procura.session import materialize
 BANDS, ROWS = 32, 8
 SLOTS = BANDS * ROWS
 LEAST = 0.8
-#: Sketches that agree in fewer of their 256 bits come from texts far below 0.8: at a similarity
-#: of 0.8, 230 agree on average, give or take 5.
-AGREEING = 200
 
 
 def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -67,7 +68,7 @@ def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def describe(texts: Sequence[str | None]) -> dict[str, np.ndarray]:
-    """Of each text: two fingerprint numbers, the keys of its bands, a sketch of the signature."""
+    """Of each text: two fingerprint numbers, the keys of its bands, its number of words."""
     words, counts = word_hashes([t.lower() if t else t for t in texts])
     ends = np.cumsum(counts)
     place = np.arange(len(words)) - np.repeat(ends - counts, counts)
@@ -79,12 +80,11 @@ def describe(texts: Sequence[str | None]) -> dict[str, np.ndarray]:
         prints[:, i] = [np.sum(mix(codes + np.arange(len(codes), dtype=WORD) * WORD(f)), dtype=WORD) for f in (MULTIPLIER, 3)]
     signed = signatures(*shingles(words, counts))
     bands = mix(signed.reshape(-1, BANDS, ROWS) @ powers(MULTIPLIER, ROWS + 1)[1:] + np.arange(BANDS, dtype=WORD))
-    sketch = np.packbits(mix(signed) & WORD(1) > 0, axis=1).view(np.int64)
-    return {"print": prints.view(np.int64), "bands": bands.view(np.int64), "sketch": sketch, "words": counts}
+    return {"print": prints.view(np.int64), "bands": bands.view(np.int64), "words": counts}
 
 
 def described(documents: DataFrame) -> DataFrame:
-    """``(doc_id, print, other, bands, sketch)``; texts without words have no bands."""
+    """``(doc_id, print, other, bands, words)`` of documents with an id and a text."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,96 +92,118 @@ def described(documents: DataFrame) -> DataFrame:
             at = 0
             for part in slices(b["text"]):
                 d = describe(part)
-                lists = [pa.FixedSizeListArray.from_arrays(pa.array(d[k].ravel()), d[k].shape[1]).cast(pa.list_(pa.int64())) for k in ("bands", "sketch")]
-                columns = [b["doc_id"].slice(at, len(part)), *map(pa.array, d["print"]), *lists, pa.array(d["words"])]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "other", "bands", "sketch", "words"])
+                bands = pa.FixedSizeListArray.from_arrays(pa.array(d["bands"].ravel()), BANDS).cast(pa.list_(pa.int64()))
+                columns = [b["doc_id"].slice(at, len(part)), *map(pa.array, d["print"]), bands, pa.array(d["words"])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "print", "other", "bands", "words"])
                 at += len(part)
 
     known = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    return known.mapInArrow(run, f"doc_id {kind}, print bigint, other bigint, bands array<bigint>, sketch array<bigint>, words bigint")
+    return known.mapInArrow(run, f"doc_id {kind}, print bigint, other bigint, bands array<bigint>, words bigint")
 
 
-def jaccard(one: Column, other: Column) -> Column:
-    """The exact similarity of two text columns' sets of shingles."""
+def shingle_set(text: str) -> np.ndarray:
+    return np.unique(shingles(*word_hashes([text.lower()]))[0])
+
 
-    @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        last: tuple[str, np.ndarray] = "", np.empty(0, WORD)
+def differences(one: Column, other: Column) -> Column:
+    """Of two text columns: the shingles in both, in each, and those that only the other has."""
+
+    @F.arrow_udf("shared bigint, size bigint, src_size bigint, added array<bigint>")
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        kind = pa.struct([*((n, pa.int64()) for n in ("shared", "size", "src_size")), ("added", pa.list_(pa.int64()))])
+        text, own = None, np.empty(0, WORD)
         for left, right in batches:
             out = []
             for a, b in zip(left, right, strict=True):
-                a, b = a.as_py(), b.as_py()
-                if a != last[0]:
-                    last = a, shingle_set(a)
-                y = shingle_set(b)
-                both = len(np.intersect1d(last[1], y, assume_unique=True))
-                out.append(both / max(len(last[1]) + len(y) - both, 1))
-            yield pa.array(out, pa.float64())
+                if a.as_py() != text:  # rows of one centre come together
+                    text = a.as_py()
+                    own = shingle_set(text)
+                found = shingle_set(b.as_py())
+                added = np.setdiff1d(found, own, assume_unique=True)
+                out.append({"shared": len(found) - len(added), "size": len(found), "src_size": len(own), "added": added.view(np.int64)})
+            yield pa.array(out, kind)
 
-    return compare(one, other)
+    return run(one, other)
 
 
-def shingle_set(text: str) -> np.ndarray:
-    return np.unique(shingles(*word_hashes([text.lower()]))[0])
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Differences and similarity of each pair ``(src, dst)``."""
+    both = pairs.join(texts.toDF("dst", "dst_text"), "dst").join(texts.toDF("src", "src_text"), "src")
+    found = both.select("src", "dst", differences("src_text", "dst_text").alias("d")).select("src", "dst", "d.*")
+    return found.withColumn("similarity", F.col("shared") / (F.col("size") + F.col("src_size") - F.col("shared")))
 
 
-def agreeing(one: Column, other: Column) -> Column:
-    """In how many bits two sketches agree."""
-    return F.lit(SLOTS) - sum(F.bit_count(one[k].bitwiseXOR(other[k])) for k in range(SLOTS // 64))
+def meeting_by_shingle(members: DataFrame) -> DataFrame:
+    """Texts of several classes that differ from their centre by the same shingle, each with
+    the shortest of them."""
+    variants = members.select("src", "dst", "own", "size", F.explode("added").alias("shingle"))
+    mixed = (
+        variants.groupBy("src", "shingle")
+        .agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min(F.struct("size", "dst")).alias("least"))
+        .where("low < high").select("src", "shingle", F.col("least.dst").alias("centre"))
+    )
+    return variants.join(mixed, ["src", "shingle"]).select(F.col("centre").alias("src"), "dst")
 
 
-def linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Those of the distinct pairs ``(src, dst)`` whose texts are similar enough."""
-    left = texts.select(F.col("id").alias("dst"), F.col("text").alias("dst_text"))
-    right = texts.select(F.col("id").alias("src"), F.col("text").alias("src_text"))
-    both = pairs.join(left, "dst").join(right, "src")
-    return both.where(jaccard(F.col("src_text"), F.col("dst_text")) >= least).select("src", "dst")
+def meeting_shorter(members: DataFrame, least: float) -> DataFrame:
+    """Texts that aren't linked to their centre, with texts of other classes that are shorter
+    than the centre and could have enough in common with them."""
+    # Shingles that the other may have at most, and its size in 64ths of the centre's.
+    most = F.least(F.floor(F.col("shared") * ((1 + least) / least) - F.col("size") + 1e-6), F.col("src_size") - 1)
+
+    def part(size: Column) -> Column:
+        return F.floor(64 * size / F.col("src_size")).cast("int")
+
+    apart = members.where(F.col("similarity") < least).withColumn("most", most).where(F.col("most") >= least * F.col("size"))
+    apart = apart.withColumn("part", F.explode(F.sequence(part(least * F.col("size")), part(F.col("most"))))).alias("a")
+    shorter = members.where("size < src_size").withColumn("part", part(F.col("size"))).alias("b")
+    fits = (F.col("a.own") != F.col("b.own")) & F.col("b.size").between(least * F.col("a.size"), F.col("a.most"))
+    return apart.join(shorter, (F.col("a.src") == F.col("b.src")) & (F.col("a.part") == F.col("b.part")) & fits).select(
+        F.col("a.dst").alias("src"), F.col("b.dst").alias("dst")
+    )
+
+
+def link_classes(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``(node, label)`` for all texts that are linked to another."""
+    seen, links = pairs, None
+    while True:
+        compared = materialize(compare(pairs, texts))
+        new = compared.where(F.col("similarity") >= least).select("src", "dst")
+        if links is None or not new.isEmpty():
+            links = links.unionByName(new) if links else new
+            classes = connected_components(links)
+        # Only centres that some text isn't linked to leave anything open.
+        open_ = compared.where(F.col("similarity") < least).select("src").distinct()
+        members = compared.join(open_, "src", "left_semi").join(classes, F.col("dst") == F.col("node"), "left")
+        members = members.withColumn("own", F.coalesce("label", "dst"))
+        more = meeting_by_shingle(members).unionByName(meeting_shorter(members, least)).where("src != dst")
+        more = more.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+        known = seen.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        pairs = materialize(more.join(known, ["src", "dst"], "left_anti"))
+        if pairs.isEmpty():
+            return classes
+        seen = seen.unionByName(pairs)
 
 
 def duplicate_classes(documents: DataFrame, least: float = LEAST) -> DataFrame:
     """``(doc_id, class_id)`` for each row; ``class_id`` is the smallest id of the class."""
     rows = materialize(described(documents))
-    texts = rows.groupBy("print", "other").agg(
-        F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"), F.max("words").alias("words")
-    )
+    texts = rows.groupBy("print", "other").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.max("words").alias("words"))
     texts = materialize(texts)
 
-    # Buckets of two texts or more, and who is in them.
-    banded = texts.where(F.col("words") > 0).select("id", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("id").alias("src"), F.max("id").alias("last")).where("src < last")
-    members = materialize(banded.join(buckets.select("bucket", "src"), "bucket").withColumnRenamed("id", "dst"))
-
-    # Texts of those documents only, each once.
-    wanted = members.select(F.col("dst").alias("doc_id")).distinct()
-    shown = documents.select("doc_id", "text").where(F.col("text").isNotNull()).join(wanted, "doc_id", "left_semi")
-    shown = shown.withColumnRenamed("doc_id", "id")
+    # Buckets of two texts or more, who is in them, and who meets the most others.
+    banded = texts.where("words > 0").select("id", F.explode("bands").alias("bucket"))
+    members = materialize(banded.join(banded.groupBy("bucket").count().where("count > 1"), "bucket"))
+    company = members.groupBy("id").agg(F.sum("count").alias("company"))
+    centres = members.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("src"))
+    pairs = members.join(centres, "bucket").where("id != src").select("src", F.col("id").alias("dst")).distinct()
 
-    pairs = members.where("src != dst").select("src", "dst").distinct()
-    links = materialize(linked(pairs, shown, least))
-    classes = connected_components(links)
-
-    # Members outside the largest class of their bucket meet those of other classes.
-    own = F.coalesce("label", "dst").alias("own")
-    placed = members.join(classes, F.col("dst") == F.col("node"), "left").select("bucket", F.col("dst").alias("id"), own)
-    mixed = (
-        placed.groupBy("bucket", "own").count().groupBy("bucket")
-        .agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.min("own").alias("low"), F.max("own").alias("high"))
-        .where("low < high").select("bucket", "main")
-    )
-    several = placed.join(mixed, "bucket").join(texts.select("id", "sketch"), "id")
-    apart, others = several.where("own != main").alias("a"), several.alias("b")
-    alike = agreeing(F.col("a.sketch"), F.col("b.sketch")) >= AGREEING
-    more = (
-        apart.join(others, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.own") != F.col("b.own")) & alike)
-        .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
-        .distinct()
-    )
-    more = materialize(linked(more, shown, least))
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more))
+    # The texts of those documents only, each once.
+    shown = documents.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
+    shown = shown.join(members.select("id").distinct(), "id", "left_semi")
+    classes = link_classes(materialize(pairs), shown, least)
 
-    found = texts.select("print", "other", "id").join(classes, F.col("id") == F.col("node"), "left")
-    found = found.select("print", "other", F.coalesce("label", "id").alias("class_id"))
+    found = texts.join(classes, F.col("id") == F.col("node"), "left").select("print", "other", F.coalesce("label", "id").alias("class_id"))
     known = rows.select("doc_id", "print", "other").join(found, ["print", "other"]).select("doc_id", "class_id")
     alone = documents.where(F.col("doc_id").isNull() | F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id"))
     return known.unionByName(alone)
