@@ -12,11 +12,11 @@ connect.  Words are compared in lower case and without punctuation.
 3. Signatures are cut into bands; texts that agree in a band share a bucket.
 4. In each bucket every text is compared, by its shingles, with the one that meets the
    most others in all its buckets: of many edited copies, usually the original.
-5. A text that isn't linked to that centre may still be linked to others.  If so, they
-   share a shingle that the centre lacks, or the other is shorter than the centre (else
-   they would have no more in common than the text and the centre have).  Texts of
-   different classes that share such a shingle are compared with the shortest of them,
-   and so on until nothing is open.  No step makes all pairs of a bucket.
+5. Texts that aren't linked to their centre can still be linked to each other.  They
+   then differ from the centre alike, so a few MinHash values of these differences bring
+   them together, and each is compared with the shortest text it meets there.
+
+Every step compares a text with a bounded number of others, never all pairs of a bucket.
 
 A null text, and a document without an id, is alone in its class.  Texts without a
 word are alike only if they are equal.  Rows that share an id are one document.
@@ -38,6 +38,8 @@ from procura.session import materialize
 BANDS, ROWS = 32, 8
 SLOTS = BANDS * ROWS
 LEAST = 0.8
+#: MinHash values of a text's differences from its centre.
+MARKS = mix(np.arange(1, 9, dtype=WORD))
 
 
 def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -106,11 +108,11 @@ def shingle_set(text: str) -> np.ndarray:
 
 
 def differences(one: Column, other: Column) -> Column:
-    """Of two text columns: the shingles in both, in each, and those that only the other has."""
+    """Of two text columns: how similar they are, the other's number of shingles, and MinHash
+    values of the shingles that only one of them has."""
 
-    @F.arrow_udf("shared bigint, size bigint, src_size bigint, added array<bigint>")
+    @F.arrow_udf("similarity double, size bigint, marks array<bigint>")
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([*((n, pa.int64()) for n in ("shared", "size", "src_size")), ("added", pa.list_(pa.int64()))])
         text, own = None, np.empty(0, WORD)
         for left, right in batches:
             out = []
@@ -119,70 +121,41 @@ def differences(one: Column, other: Column) -> Column:
                     text = a.as_py()
                     own = shingle_set(text)
                 found = shingle_set(b.as_py())
-                added = np.setdiff1d(found, own, assume_unique=True)
-                out.append({"shared": len(found) - len(added), "size": len(found), "src_size": len(own), "added": added.view(np.int64)})
-            yield pa.array(out, kind)
+                only = np.setxor1d(found, own, assume_unique=True)
+                marks = mix(only[:, None] ^ MARKS).min(0).view(np.int64) if len(only) else []
+                union = (len(found) + len(own) + len(only)) // 2
+                out.append({"similarity": 1 - len(only) / max(union, 1), "size": len(found), "marks": marks})
+            yield pa.array(out, pa.struct([("similarity", pa.float64()), ("size", pa.int64()), ("marks", pa.list_(pa.int64()))]))
 
     return run(one, other)
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Differences and similarity of each pair ``(src, dst)``."""
+    """``(src, dst)`` with their ``differences``."""
     both = pairs.join(texts.toDF("dst", "dst_text"), "dst").join(texts.toDF("src", "src_text"), "src")
-    found = both.select("src", "dst", differences("src_text", "dst_text").alias("d")).select("src", "dst", "d.*")
-    return found.withColumn("similarity", F.col("shared") / (F.col("size") + F.col("src_size") - F.col("shared")))
+    return materialize(both.select("src", "dst", differences(F.col("src_text"), F.col("dst_text")).alias("d")).select("src", "dst", "d.*"))
 
 
-def meeting_by_shingle(members: DataFrame) -> DataFrame:
-    """Texts of several classes that differ from their centre by the same shingle, each with
-    the shortest of them."""
-    variants = members.select("src", "dst", "own", "size", F.explode("added").alias("shingle"))
+def link_classes(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``(node, label)`` for all texts that are linked to another; ``pairs`` holds each text
+    with its centres."""
+    linked = F.col("similarity") >= least
+    compared = compare(pairs, texts)
+    links = compared.where(linked).select("src", "dst")
+    classes = connected_components(links)
+
+    # Only centres that some text isn't linked to leave anything open.
+    open_ = compared.join(compared.where(~linked).select("src").distinct(), "src", "left_semi")
+    own = F.coalesce("label", "dst").alias("own")
+    marked = open_.join(classes, F.col("dst") == F.col("node"), "left").select("src", "dst", own, "size", F.posexplode("marks"))
+    meeting = ["src", "pos", "col"]
     mixed = (
-        variants.groupBy("src", "shingle")
-        .agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min(F.struct("size", "dst")).alias("least"))
-        .where("low < high").select("src", "shingle", F.col("least.dst").alias("centre"))
-    )
-    return variants.join(mixed, ["src", "shingle"]).select(F.col("centre").alias("src"), "dst")
-
-
-def meeting_shorter(members: DataFrame, least: float) -> DataFrame:
-    """Texts that aren't linked to their centre, with texts of other classes that are shorter
-    than the centre and could have enough in common with them."""
-    # Shingles that the other may have at most, and its size in 64ths of the centre's.
-    most = F.least(F.floor(F.col("shared") * ((1 + least) / least) - F.col("size") + 1e-6), F.col("src_size") - 1)
-
-    def part(size: Column) -> Column:
-        return F.floor(64 * size / F.col("src_size")).cast("int")
-
-    apart = members.where(F.col("similarity") < least).withColumn("most", most).where(F.col("most") >= least * F.col("size"))
-    apart = apart.withColumn("part", F.explode(F.sequence(part(least * F.col("size")), part(F.col("most"))))).alias("a")
-    shorter = members.where("size < src_size").withColumn("part", part(F.col("size"))).alias("b")
-    fits = (F.col("a.own") != F.col("b.own")) & F.col("b.size").between(least * F.col("a.size"), F.col("a.most"))
-    return apart.join(shorter, (F.col("a.src") == F.col("b.src")) & (F.col("a.part") == F.col("b.part")) & fits).select(
-        F.col("a.dst").alias("src"), F.col("b.dst").alias("dst")
+        marked.groupBy(meeting).agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min(F.struct("size", "dst", "own")).alias("first"))
+        .where("low < high").select(*meeting, "first")
     )
-
-
-def link_classes(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """``(node, label)`` for all texts that are linked to another."""
-    seen, links = pairs, None
-    while True:
-        compared = materialize(compare(pairs, texts))
-        new = compared.where(F.col("similarity") >= least).select("src", "dst")
-        if links is None or not new.isEmpty():
-            links = links.unionByName(new) if links else new
-            classes = connected_components(links)
-        # Only centres that some text isn't linked to leave anything open.
-        open_ = compared.where(F.col("similarity") < least).select("src").distinct()
-        members = compared.join(open_, "src", "left_semi").join(classes, F.col("dst") == F.col("node"), "left")
-        members = members.withColumn("own", F.coalesce("label", "dst"))
-        more = meeting_by_shingle(members).unionByName(meeting_shorter(members, least)).where("src != dst")
-        more = more.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        known = seen.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        pairs = materialize(more.join(known, ["src", "dst"], "left_anti"))
-        if pairs.isEmpty():
-            return classes
-        seen = seen.unionByName(pairs)
+    more = marked.join(mixed, meeting).where(F.col("own") != F.col("first.own")).select(F.col("first.dst").alias("src"), "dst").distinct()
+    found = compare(more, texts).where(linked).select("src", "dst")
+    return classes if found.isEmpty() else connected_components(links.unionByName(found))
 
 
 def duplicate_classes(documents: DataFrame, least: float = LEAST) -> DataFrame:
