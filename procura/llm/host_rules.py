@@ -91,16 +91,16 @@ def rules_broken() -> Column:
 def host_verdicts(documents: DataFrame, most: float = 0.5) -> DataFrame:
     """``(host, documents, failures, rate, rejected)`` from rows with ``host`` and ``broken``.
 
-    The prior's mean and strength match the mean and variance of the hosts' own rates,
-    less the variance that chance gives them.
+    The prior's mean and strength match the mean and variance of the hosts' own rates, each
+    weighed by its documents, less the variance that chance gives them.
     """
     hosts = documents.groupBy("host").agg(F.count("*").alias("documents"), F.sum(F.col("broken").cast("long")).alias("failures"))
-    own, n = F.col("failures") / F.col("documents"), F.col("documents")
+    n, failures = F.col("documents"), F.col("failures")
     prior = hosts.agg(
-        (F.sum("failures") / F.sum("documents")).alias("mean"), F.var_pop(own).alias("spread"), F.avg(1 / n).alias("per")
+        (F.sum(failures) / F.sum(n)).alias("mean"), (F.sum(failures * failures / n) / F.sum(n)).alias("square"), (F.count("*") / F.sum(n)).alias("per")
     )
     chance = F.col("mean") * (1 - F.col("mean"))
-    true_spread = F.greatest(F.col("spread") - chance * F.col("per"), chance / 1000)
+    true_spread = F.greatest(F.col("square") - F.col("mean") ** 2 - chance * F.col("per"), chance / 1000)
     strength = F.when(chance > 0, F.greatest(chance / true_spread - 1, F.lit(1.0))).otherwise(1.0)
     rate = (F.col("failures") + F.col("mean") * F.col("strength")) / (n + F.col("strength"))
     return (

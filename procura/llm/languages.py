@@ -130,7 +130,8 @@ def fit(documents: DataFrame, max_rows: int = MAX_ROWS) -> LanguageFilter:
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(learn([r[0] for r in rows], [r[1] for r in rows]))]})
 
     sample = known.where(F.col("draw") < taken).select("text", "lang").limit(max_rows)
-    return pickle.loads(sample.coalesce(1).mapInArrow(run, "model binary").first()["model"])
+    row = sample.coalesce(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(row["model"]) if row else learn([], [])
 
 
 def language(filters: LanguageFilter, text: Column) -> Column:
