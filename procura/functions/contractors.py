@@ -19,7 +19,7 @@ from procura.functions.binding import let as _let
 SEPARATOR = "; "
 
 # The usual shape, one object with a non-empty plain name: [{"Name": "..."}].
-_SINGLE_NAME = r'^\s*\[\s*\{\s*"Name"\s*:\s*"([^"\\]+)"\s*\}\s*\]\s*$'
+_SINGLE_NAME = r'^\s*\[\s*\{\s*"Name"\s*:\s*"([^"\\\x00-\x1f]+)"\s*\}\s*\]\s*$'
 
 
 def _python_text(v: Column) -> Column:
@@ -79,5 +79,8 @@ def flatten_contractors(c: Column | str) -> Column:
             .otherwise(_python_text(v))
         )
 
-    general = _let(F.try_parse_json(F.regexp_replace(c, r"^\s+|\s+$", "")), body)
+    # Inside a list, text behind the value makes the whole list malformed.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(c, r"^\s+|\s+$", ""), F.lit("]")))
+    alone = F.when(F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1, F.try_variant_get(listed, "$[0]", "variant"))
+    general = _let(alone, body)
     return F.when(c.rlike(_SINGLE_NAME), F.regexp_extract(c, _SINGLE_NAME, 1)).otherwise(general)

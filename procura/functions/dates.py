@@ -51,7 +51,7 @@ def epoch_millis(c: Column | str, cutoff: int = MILLIS_CUTOFF) -> Column:
     ``n`` is milliseconds when ``|n| > cutoff``, otherwise seconds.
     """
     n = F.regexp_extract(_col(c), _EPOCH_PATTERN, 1).try_cast("bigint")
-    return F.try_multiply(n, F.when(F.abs(n) > F.lit(cutoff), F.lit(1)).otherwise(F.lit(1000)))
+    return F.try_multiply(n, F.when((n > cutoff) | (n < -cutoff), F.lit(1)).otherwise(F.lit(1000)))
 
 
 def millis_to_ntz(ms: Column) -> Column:

@@ -101,3 +101,15 @@ def test_folded_key(spark):
         "abltd",
         "nandu",
     ]
+
+
+def test_extreme_epochs_and_trailing_text_stay(spark):
+    from procura.functions.contractors import flatten_contractors
+    from procura.functions.dates import epoch_millis
+
+    texts = ["/Date(-9223372036854775808)/", "/Date(9223372036854775807)/", "/Date(5)/"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(epoch_millis("t")).collect()
+    assert [r[0] for r in rows] == [-(2**63), 2**63 - 1, 5000]
+    names = ['[{"Name":"A"}] x', '{"Name":"A"}{}', '1, 2', ' {"Name":"B"} ', '[{"Name":"A"},{"Name":"B"}]', "", None]
+    rows = spark.createDataFrame([(t,) for t in names], "t string").select(flatten_contractors("t")).collect()
+    assert [r[0] for r in rows] == [*names[:3], "B", "A; B", "", None]

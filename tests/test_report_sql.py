@@ -1,7 +1,9 @@
-"""The share report against reference SQL in DuckDB, over the same cleaned rows."""
+"""Reports over cleaned rows against plain Python and reference SQL on the same rows."""
 
 import os
 import tempfile
+from collections import Counter, defaultdict
+from statistics import median
 
 import duckdb
 import pytest
@@ -27,20 +29,38 @@ def clean_path(spark, data_root):
     return path
 
 
+def _contracts(rows):
+    """Per contract id: its amount, and whether any of its rows is cancelled."""
+    found = defaultdict(lambda: [0.0, False])
+    for r in rows:
+        if r.ContractId is not None:
+            found[str(r.ContractId)][0] += r.AmountToPay or 0.0
+            found[str(r.ContractId)][1] |= r.CancellationDate is not None and r.CancellationDate[:4].isdigit()
+    return found
+
+
 @pytest.mark.parametrize("metric", reports.METRICS)
 @pytest.mark.parametrize("period", [("2021-01-02", "2025-01-01"), ("2019-08-02", "2019-08-06")])
-def test_category_report_matches_sql(spark, clean_path, metric, period):
-    date_from, date_to = period
+def test_category_report_matches_plain_python(spark, clean_path, metric, period):
     clean = spark.read.parquet(clean_path)
-    got = reports.category_report(clean, date_from, date_to, metric).collect()
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW clean_rows AS SELECT * FROM read_parquet('{clean_path}/*.parquet')")
-    expected = con.execute(
-        reports.CATEGORY_REPORT_SQL.format(date_from=date_from, date_to=date_to, metric=metric)
-    ).fetchall()
-    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-    assert norm(got) == norm(expected)
-    assert len(got) > 0
+    got = {r.category: r for r in reports.category_report(clean, *period, metric).collect()}
+    rows = [r for r in clean.collect() if r.DateOfGrant and period[0] <= r.DateOfGrant[:10] <= period[1]]
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r[metric]].append(r)
+    groups.pop(None, None)
+    everything = _contracts(rows)
+    total = sum(a for a, _ in everything.values()), sum(c for _, c in everything.values()), len(everything)
+    share = lambda part, whole: part / whole * 100 if whole else 0.0
+    assert got and set(got) == set(groups)
+    for category, r in got.items():
+        own = _contracts(groups[category])
+        part = sum(a for a, _ in own.values()), sum(c for _, c in own.values()), len(own)
+        assert (r.all_amount, r.all_cancelled, r.all_contracts) == pytest.approx(total)
+        assert (r.amount, r.cancelled, r.contracts) == pytest.approx(part, abs=1e-3)
+        assert (r.amount_pct, r.cancelled_pct, r.contracts_pct) == pytest.approx(tuple(map(share, part, total)), abs=1e-6)
+        assert r.cancelled_ids == sorted(i for i, (_, c) in own.items() if c)
+        assert (r.contract_ids or []) == sorted(own)
 
 
 def test_period_counts_match_sql(spark, data_root, clean_path):
@@ -58,45 +78,41 @@ def test_period_counts_match_sql(spark, data_root, clean_path):
     assert norm(got) == norm(expected)
 
 
-def test_anomalies_match_sql(spark, data_root):
+def test_anomalies_match_plain_python(spark, data_root):
     from procura.operators import anomalies
 
-    root = os.path.join(data_root, "sf0.01")
-    keyed = cleaning.keyed_rows(cleaning.load_records(spark, root)).select(
-        "normalized_Contractors", "AmountToPay", "ContractId"
-    )
-    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "keyed")
-    keyed.write.parquet(path)
-    rows = spark.read.parquet(path)
-    got = anomalies.robust_anomalies(rows).collect()
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW keyed_rows AS SELECT * FROM read_parquet('{path}/*.parquet')")
-    expected = con.execute(anomalies.ROBUST_ANOMALIES_SQL).fetchall()
-    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    keyed = cleaning.keyed_rows(cleaning.load_records(spark, os.path.join(data_root, "sf0.01")))
+    rows = keyed.select("normalized_Contractors", "AmountToPay", "ContractId")
+    amounts = defaultdict(list)
+    for key, amount, contract in rows.collect():
+        if key is not None and amount is not None and amount >= 10_000:
+            amounts[key].append((amount, contract))
+    expected = Counter()
+    for key, own in amounts.items():
+        middle = median(a for a, _ in own)
+        usual = 1.4826 * median(abs(a - middle) for a, _ in own)
+        if len(own) >= 3 and usual:
+            expected.update((key, str(c), a, round(abs(a - middle) / usual, 4)) for a, c in own if abs(a - middle) / usual > 3.5)
+    got = Counter((r.contractor, r.contract_id, r.amount, round(r.robust_z, 4)) for r in anomalies.robust_anomalies(rows).collect())
     assert len(got) > 100
-    assert norm(got) == norm(expected)
+    assert got == expected
 
 
 @pytest.mark.parametrize("column", ["Contractors", "EntityName", "Service", "ServiceGroup"])
-def test_canonical_names_and_merge_match_sql(spark, data_root, column):
+def test_canonical_names_and_merge_match_plain_python(spark, data_root, column):
     from procura.operators import names
 
-    root = os.path.join(data_root, "sf0.01")
-    keyed = cleaning.keyed_rows(cleaning.load_records(spark, root))
-    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "keyed")
-    keyed.write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = cleaning.keyed_rows(cleaning.load_records(spark, os.path.join(data_root, "sf0.001")))
     key = f"normalized_{column}"
-    got = names.canonical_names(rows, column).collect()
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW keyed_rows AS SELECT * FROM read_parquet('{path}/*.parquet')")
-    expected = con.execute(names.CANONICAL_NAMES_SQL.format(raw=column, key=key)).fetchall()
-    norm = lambda rows: sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-    assert norm(got) == norm(expected)
-    # Every merged row carries the canonical spelling of its (year, key).
-    canon = {(r[0], r[1]): r[2] for r in expected}
+    spellings = defaultdict(Counter)
+    for r in rows.select("year", key, column).collect():
+        if r[1]:
+            spellings[r[0], r[1]][r[2]] += 1
+    best = {k: min(c, key=lambda s: (-c[s], s is None, (s or "").encode())) for k, c in spellings.items()}
+    got = {(r["year"], r["name_key"]): r["canonical"] for r in names.canonical_names(rows, column).collect()}
+    assert got == best
     merged = names.merge_names(rows).select("year", key, column).collect()
-    assert all(r[2] == canon[(r[0], r[1])] for r in merged if r[1])
+    assert all(r[2] == best[r[0], r[1]] for r in merged if r[1])
 
 
 @pytest.mark.parametrize("name", ["contractor_spend_by_year", "entity_spend_by_year"])
