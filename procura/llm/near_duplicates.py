@@ -173,7 +173,7 @@ def duplicate_classes(documents: DataFrame, least: float = LEAST) -> DataFrame:
 
     # The texts of those documents only, each once.
     shown = documents.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
-    shown = shown.join(members.select("id").distinct(), "id", "left_semi")
+    shown = materialize(shown.join(members.select("id").distinct(), "id", "left_semi"))
     classes = link_classes(materialize(pairs), shown, least)
 
     found = texts.join(classes, F.col("id") == F.col("node"), "left").select("print", "other", F.coalesce("label", "id").alias("class_id"))
