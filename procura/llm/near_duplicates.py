@@ -40,6 +40,9 @@ SLOTS = BANDS * ROWS
 LEAST = 0.8
 #: MinHash values of a text's differences from its centre.
 MARKS = mix(np.arange(1, 9, dtype=WORD))
+#: Up to this many ids (about 100 MB in an executor) are sent to the documents; more are
+#: joined by a shuffle.
+SENT_IDS = 4_000_000
 
 
 def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -172,8 +175,11 @@ def duplicate_classes(documents: DataFrame, least: float = LEAST) -> DataFrame:
     pairs = members.join(centres, "bucket").where("id != src").select("src", F.col("id").alias("dst")).distinct()
 
     # The texts of those documents only, each once.
+    wanted = materialize(company.select("id"))
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
     shown = documents.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
-    shown = materialize(shown.join(members.select("id").distinct(), "id", "left_semi"))
+    shown = materialize(shown.join(wanted, "id", "left_semi"))
     classes = link_classes(materialize(pairs), shown, least)
 
     found = texts.join(classes, F.col("id") == F.col("node"), "left").select("print", "other", F.coalesce("label", "id").alias("class_id"))
