@@ -1,25 +1,13 @@
 """Exact per-group medians that do not gather a group into one task.
 
-Spark's exact ``median`` keeps every distinct value of a group in one
-aggregation buffer, so a group holding a large share of the rows (the pooled
-nameless contractor, or one dominant agency) would land in a single task.
-
-``group_medians`` finds the exact median by bracketing instead:
-
-1. Per group, a mergeable quantile sketch (``percentile_approx``; partial
-   aggregation in every map task) gives a grid of approximate quantiles whose
-   rank error is bounded by ``1 / accuracy``.
-2. For the target ranks, the grid points one cell below and above are taken as
-   a bracket.  Because the grid cell is wider than the sketch's error, the
-   bracket provably holds the target ranks.  Rows below the bracket are counted
-   exactly; rows inside it form the next, much smaller, candidate set.
-3. After ``rounds`` rounds the candidates (about ``(3 / grid) ** rounds`` of a
-   group) are ranked exactly with a window, and the middle one or two values
-   are averaged.
-
-Groups small enough to rank directly (``small_group`` values) skip the
-bracketing.  Every step is a DataFrame aggregation or join; the only per-group
-sort is over at most ``small_group`` values or the final candidates.
+Spark's exact ``median`` keeps every distinct value of a group in one aggregation
+buffer, so a group holding a large share of the rows would land in a single task.
+
+``group_medians`` counts equal values first, with partial counts in the map tasks, so
+tied values cost one row.  The counted values are then dealt by range of group and
+value: a large group spans several partitions, each holding one stretch of its values.
+Totals per group and partition tell which partition holds the middle, and only that
+stretch is ranked.
 """
 
 from __future__ import annotations
@@ -31,90 +19,32 @@ from pyspark.sql import functions as F
 
 from procura.session import materialize
 
-GRID = 200
-ACCURACY = 20000
-ROUNDS = 3
-# Groups with at most this many values are ranked directly with a window.
-SMALL_GROUP = 20000
-
-
-def _targets(counts: DataFrame, keys: list[str]) -> DataFrame:
-    return counts.select(
-        *keys,
-        "n",
-        F.floor((F.col("n") + 1) / 2).cast("bigint").alias("k1"),
-        (F.floor(F.col("n") / 2) + 1).cast("bigint").alias("k2"),
-        F.lit(0).cast("bigint").alias("below"),
-    )
-
 
-def _pick(band: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Rank the candidates exactly and average the values at ranks k1 and k2."""
-    w = Window.partitionBy(*keys).orderBy("__v")
-    ranked = band.withColumn("__rn", F.row_number().over(w)).join(target, on=keys, how="inner")
-    rank = F.col("below") + F.col("__rn")
-    picked = ranked.where((rank == F.col("k1")) | (rank == F.col("k2")))
-    return picked.groupBy(*keys).agg(F.first("n").alias("n"), F.avg("__v").alias("median"))
-
-
-def _bracket(band: DataFrame, target: DataFrame, keys: list[str], grid: int, accuracy: int, rounds: int):
-    pcts = [i / grid for i in range(grid + 1)]
-    for _ in range(rounds):
-        sketch = band.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("m"), F.percentile_approx("__v", pcts, accuracy).alias("q")
-        )
-        t = target.join(sketch, on=keys, how="inner")
-        r1 = F.col("k1") - F.col("below")
-        r2 = F.col("k2") - F.col("below")
-        i1 = F.floor((r1 - 1) / F.col("m") * grid) - 1
-        i2 = F.ceil(r2 / F.col("m") * grid) + 1
-        lo = F.when(i1 <= 0, F.lit(float("-inf"))).otherwise(F.element_at("q", (i1 + 1).cast("int")))
-        hi = F.when(i2 >= grid, F.lit(float("inf"))).otherwise(F.element_at("q", (i2 + 1).cast("int")))
-        # One row per large group; adaptive execution broadcasts it when small.
-        bounds = t.select(*keys, lo.alias("__lo"), hi.alias("__hi"))
-        tagged = band.join(bounds, on=keys, how="inner")
-        below = (
-            tagged.where(F.col("__v") < F.col("__lo")).groupBy(*keys).agg(F.count(F.lit(1)).alias("__add"))
-        )
-        band = tagged.where(F.col("__v").between(F.col("__lo"), F.col("__hi"))).select(*keys, "__v")
-        target = target.join(below, on=keys, how="left").select(
-            *keys, "n", "k1", "k2", (F.col("below") + F.coalesce("__add", F.lit(0))).alias("below")
-        )
-        # Each round reads the previous band and target twice; materializing them
-        # keeps the plan linear in the number of rounds.
-        band, target = materialize(band), materialize(target)
-    return band, target
-
-
-def group_medians(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    grid: int = GRID,
-    accuracy: int = ACCURACY,
-    rounds: int = ROUNDS,
-    small_group: int = SMALL_GROUP,
-) -> DataFrame:
+def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-NULL values) and the exact ``median``.
 
     The median is the middle value, or the mean of the two middle values for an
-    even count.  Groups without non-NULL values are absent.  Groups of at most
-    ``small_group`` values are ranked directly; larger groups are narrowed by
-    ``rounds`` of sketch bracketing first.
+    even count.  Groups without non-NULL values, or with a NULL key, are absent.
     """
-    if accuracy < 4 * grid:
-        raise ValueError("accuracy must be at least four times the grid size")
     keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    counts = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
-    target = _targets(counts, keys)
-    sized = rows.join(counts, on=keys, how="inner")
-    small = sized.where(F.col("n") <= small_group).select(*keys, "__v")
-    medians = _pick(small, target.where(F.col("n") <= small_group), keys)
-    if counts.where(F.col("n") > small_group).limit(1).count() > 0:
-        large = sized.where(F.col("n") > small_group).select(*keys, "__v")
-        band, large_target = _bracket(
-            large, target.where(F.col("n") > small_group), keys, grid, accuracy, rounds
-        )
-        medians = medians.unionByName(_pick(band, large_target, keys))
-    return medians
+    rows = df.select(*keys, F.col(value).cast("double").alias("__v")).dropna()
+    counted = rows.groupBy(*keys, "__v").agg(F.count("*").alias("__c"))
+    dealt = materialize(counted.repartitionByRange(*keys, "__v").withColumn("__part", F.spark_partition_id()))
+
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    stretches = (
+        dealt.groupBy(*keys, "__part")
+        .agg(F.sum("__c").alias("__size"))
+        .select("*", F.sum("__size").over(group).alias("n"), F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__below"))
+        .where((F.col("__below") < high) & (F.col("__below") + F.col("__size") >= low))
+        .drop("__size")
+    )
+    rank = F.sum("__c").over(Window.partitionBy(*keys, "__part").orderBy("__v")) + F.col("__below")
+    ranked = dealt.join(stretches, [*keys, "__part"]).withColumn("__rank", rank)
+
+    def at(place):
+        return F.max(F.when((F.col("__rank") >= place) & (F.col("__rank") - F.col("__c") < place), F.col("__v")))
+
+    return ranked.groupBy(*keys, "n").agg(((at(low) + at(high)) / 2).alias("median"))

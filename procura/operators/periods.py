@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions.dates import iso_date
+from procura.functions.money import exact_sum
 from procura.operators.reports import METRICS, tag_terms
 
 
@@ -46,7 +47,7 @@ def period_counts(df: DataFrame, terms: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("ContractId").alias("contracts"),
-            F.sum(_amount0()).alias("amount"),
+            exact_sum(_amount0()).alias("amount"),
         )
     )
     return F.broadcast(_terms(terms)).join(per, on="period", how="left").select(
@@ -67,10 +68,10 @@ def service_group_spend_by_period(df: DataFrame, terms: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
             F.count_distinct("ContractId").cast("bigint").alias("contracts"),
-            F.sum(_amount0()).alias("amount"),
+            exact_sum(_amount0()).alias("amount"),
         )
     )
-    total = F.sum("amount").over(Window.partitionBy("period"))
+    total = exact_sum("amount", Window.partitionBy("period"))
     return per.withColumn(
         "share_pct", F.when(total == 0, F.lit(0.0)).otherwise(F.col("amount") / total * 100.0)
     )
@@ -81,7 +82,7 @@ def _per_entity_contractor(df: DataFrame, terms: DataFrame) -> DataFrame:
         with_terms(df, terms)
         .where(F.col("Contractors").isNotNull())
         .groupBy("period", "EntityId", F.col("Contractors").alias("contractor"))
-        .agg(F.sum(_amount0()).alias("amount"), F.count_distinct("ContractId").cast("bigint").alias("contracts"))
+        .agg(exact_sum(_amount0()).alias("amount"), F.count_distinct("ContractId").cast("bigint").alias("contracts"))
     )
 
 
@@ -89,7 +90,7 @@ def top_contractors_per_entity(df: DataFrame, terms: DataFrame, top: int = 10) -
     """Per (term, agency): the ``top`` contractors by amount, with their share of the
     agency's amount in the term (over all its rows)."""
     tagged = with_terms(df, terms)
-    entity_total = tagged.groupBy("period", "EntityId").agg(F.sum(_amount0()).alias("entity_amount"))
+    entity_total = tagged.groupBy("period", "EntityId").agg(exact_sum(_amount0()).alias("entity_amount"))
     per = _per_entity_contractor(df, terms)
     w = Window.partitionBy("period", "EntityId").orderBy(
         F.col("amount").desc(), F.col("contracts").desc(), F.col("contractor").asc()
@@ -115,7 +116,7 @@ def contractor_concentration(df: DataFrame, terms: DataFrame) -> DataFrame:
     positive = _per_entity_contractor(df, terms).where(F.col("amount") > 0)
     stats = positive.groupBy("period", "EntityId").agg(
         F.count(F.lit(1)).cast("bigint").alias("contractors"),
-        F.sum("amount").alias("total_amount"),
+        exact_sum("amount").alias("total_amount"),
         F.max("amount").alias("top_amount"),
         F.sum(F.col("amount") * F.col("amount")).alias("sum_sq"),
     )
@@ -151,7 +152,7 @@ def new_contractors_per_period(df: DataFrame, terms: DataFrame) -> DataFrame:
     per = active.groupBy("period").agg(
         F.count_distinct("normalized_Contractors").cast("bigint").alias("active"),
         F.count_distinct(F.when(F.col("first_period") == F.col("period"), key)).cast("bigint").alias("new_contractors"),
-        F.sum(F.when(F.col("first_period") == F.col("period"), _amount0())).alias("new_amount"),
+        exact_sum(F.when(F.col("first_period") == F.col("period"), _amount0())).alias("new_amount"),
     )
     return F.broadcast(_terms(terms)).join(per, on="period", how="left").select(
         "period",
@@ -239,7 +240,7 @@ def amount_bands_by_period(df: DataFrame, terms: DataFrame) -> DataFrame:
     return (
         with_terms(df, terms)
         .groupBy("period", amount_band(F.col("AmountToPay")).alias("band"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum(_amount0()).alias("amount"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), exact_sum(_amount0()).alias("amount"))
     )
 
 
@@ -252,7 +253,7 @@ def contracts_spanning_terms(df: DataFrame, terms: DataFrame) -> DataFrame:
             F.min(_grant()).alias("first_grant"),
             F.min(iso_date(F.col("EffectiveDateFrom"))).alias("effective_start"),
             F.max(iso_date(F.col("EffectiveDateTo"))).alias("effective_end"),
-            F.sum(_amount0()).alias("amount"),
+            exact_sum(_amount0()).alias("amount"),
         )
         .where(
             F.col("first_grant").isNotNull()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions.dates import iso_date
+from procura.functions.money import exact_sum
 from procura.operators.medians import group_medians
 from procura.operators.names import pick_canonical
 
@@ -51,7 +52,7 @@ def contractor_spend_by_year(df: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
             F.count_distinct("ContractId").cast("bigint").alias("contracts"),
-            F.sum(_amount0()).alias("amount"),
+            exact_sum(_amount0()).alias("amount"),
             F.count_distinct(F.when(cancelled, F.col("ContractId"))).cast("bigint").alias("cancelled"),
         )
         .select("contractor", F.col("grant_year").cast("int").alias("grant_year"), "rows", "contracts", "amount", "cancelled")
@@ -67,7 +68,7 @@ def entity_spend_by_year(df: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
             F.count_distinct("ContractId").cast("bigint").alias("contracts"),
-            F.sum(_amount0()).alias("amount"),
+            exact_sum(_amount0()).alias("amount"),
         )
     )
     prev = per.select(
@@ -98,7 +99,7 @@ def monthly_grant_volume(df: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
             F.count_distinct("ContractId").cast("bigint").alias("contracts"),
-            F.sum(_amount0()).alias("amount"),
+            exact_sum(_amount0()).alias("amount"),
             F.count_if(iso_date(F.col("CancellationDate")).isNotNull()).cast("bigint").alias("cancelled_rows"),
         )
     )
@@ -115,10 +116,10 @@ def cumulative_spend_by_contractor(df: DataFrame) -> DataFrame:
         .withColumn("grant_date", _grant())
         .where(F.col("grant_date").isNotNull())
         .groupBy(F.col("normalized_Contractors").alias("name_key"), "grant_date")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum(_amount0()).alias("amount"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), exact_sum(_amount0()).alias("amount"))
     )
     w = Window.partitionBy("name_key").orderBy("grant_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.withColumn("cumulative_amount", F.sum("amount").over(w))
+    return daily.withColumn("cumulative_amount", exact_sum("amount", w))
 
 
 def contractor_profile(df: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def contractor_profile(df: DataFrame) -> DataFrame:
         F.max(g).alias("last_grant"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_distinct("ContractId").cast("bigint").alias("contracts"),
-        F.sum(_amount0()).alias("amount"),
+        exact_sum(_amount0()).alias("amount"),
         F.count_distinct("EntityId").cast("bigint").alias("entities"),
         F.count_distinct(svc).cast("bigint").alias("services"),
     )
@@ -147,7 +148,7 @@ def contract_rollup(df: DataFrame) -> DataFrame:
         .groupBy("ContractId")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.sum(_amount0()).alias("amount"),
+            exact_sum(_amount0()).alias("amount"),
             F.min(g).alias("first_grant"),
             F.max(g).alias("last_grant"),
             F.max(iso_date(F.col("CancellationDate")).isNotNull()).alias("cancelled"),
@@ -178,7 +179,7 @@ def amendment_sequence(df: DataFrame) -> DataFrame:
         "ContractNumber",
         "grant_date",
         "AmountToPay",
-        F.sum(_amount0()).over(running).alias("running_amount"),
+        exact_sum(_amount0(), running).alias("running_amount"),
     )
 
 
@@ -257,7 +258,7 @@ def sampled_audit_by_entity(df: DataFrame, per_entity: int = 20) -> DataFrame:
     per = (
         df.where(F.col("ContractId").isNotNull())
         .groupBy("EntityId", "ContractId")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.sum(_amount0()).alias("amount"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), exact_sum(_amount0()).alias("amount"))
     )
     h = F.pmod(F.col("ContractId").cast("decimal(38,0)") * F.lit(SAMPLE_MULTIPLIER), F.lit(SAMPLE_MODULUS))
     w = Window.partitionBy("EntityId").orderBy(h.asc(), F.col("ContractId").asc())

@@ -2,7 +2,7 @@
 
 Each is a single aggregation whose per-group buffer is a mergeable sketch
 (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles), so map tasks combine partial sketches and no group's values are
+quantiles, a frequent-items sketch for heavy hitters), so map tasks combine partial sketches and no group's values are
 gathered in one place.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1 / QUANTILE_ACCURACY of a group.
 QUANTILE_ACCURACY = 10000
+# Keys that the frequent-items sketch tracks: counts are off by at most 0.03% of the rows.
+TRACKED_KEYS = 10000
 
 
 def approx_distinct_contractors_by_entity(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -39,19 +41,18 @@ def approx_amount_quantiles(df: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def heavy_hitter_contractors(df: DataFrame, share: float = 0.01) -> DataFrame:
-    """Contractor keys holding more than ``share`` of all rows, with their counts.
+def heavy_hitter_contractors(df: DataFrame, share: float = 0.01, tracked: int = TRACKED_KEYS) -> DataFrame:
+    """Contractor keys holding more than ``share`` of all rows, with estimated counts.
 
-    Counting is one aggregation pass with map-side combining: each task keeps one
-    counter per key it has seen (spilling to disk beyond memory), and only those
-    partial counts are shuffled.  Counts are exact, so they meet any stated error;
-    at most ``1 / share`` keys can qualify.
+    One pass with a frequent-items sketch of bounded size.  Keys within the sketch's error
+    below ``share`` may be reported too, so that none above it is missed.
     """
-    key = F.col("normalized_Contractors")
-    total = df.select(F.count(F.lit(1)).alias("n")).scalar()
-    counts = (
-        df.where(key.isNotNull() & (key != F.lit("")))
-        .groupBy(key.alias("name_key"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("rows_est"))
+    key = F.when(F.col("normalized_Contractors") != F.lit(""), F.col("normalized_Contractors"))
+    most = int(1 / share) + 1
+    sketch = df.select(key.alias("name_key")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(name_key, {most}, {tracked})").alias("top")
+    )
+    found = sketch.select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.item").isNotNull() & (F.col("t.count") > F.col("n") * F.lit(share - 4 / tracked))).select(
+        F.col("t.item").alias("name_key"), F.col("t.count").alias("rows_est")
     )
-    return counts.where(F.col("rows_est") > total * F.lit(share))

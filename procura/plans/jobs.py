@@ -4,8 +4,9 @@
 (``contract_records``, ``fix_rules``, ``terms``, ``result_pages``,
 ``reload_batches``, ``reviews``).  Every job reads whole tables and leaves
 writing to the caller (or to the ``write_*`` helpers), except the streaming
-jobs, which run their stream to completion into a fresh folder under the
-session's checkpoint folder and return the final table.
+jobs, which run their stream to completion into the folder ``work`` and return the
+final table.  Called again with the same folder, they go on where they stopped; without
+one they start afresh under the session's checkpoint folder.
 
 Parametrised reports use the defaults below: the newest named term and the
 contractor grouping.
@@ -33,7 +34,7 @@ from procura.operators import (
 )
 from procura.plans import cleaning
 from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA, RELOAD_SCHEMA, RESULT_PAGES_SCHEMA
-from procura.session import configure, materialize, scratch_dir
+from procura.session import configure, exists, materialize, scratch_dir
 from procura.sources import pages as landing
 from procura.sources import reload
 from procura.sources.tables import conform, read_table, table_path
@@ -352,7 +353,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_hitter_contractors(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.heavy_hitter_contractors(_keyed_once(spark, root))
+    return sketches.heavy_hitter_contractors(_keyed(spark, root))
 
 
 # --- landing ------------------------------------------------------------------------------
@@ -386,24 +387,22 @@ def table_stream(spark: SparkSession, root: str, name: str, schema) -> DataFrame
     dropped into the folder arrive as new micro-batches.
     """
     configure(spark)
-    path = table_path(root, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    # Streams read folders, or whatever a pattern finds: this one finds both kinds of table.
+    found = table_path(root, name).removesuffix("t") + "[t]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(found)
 
 
 def _page_stream(spark: SparkSession, root: str) -> DataFrame:
     return table_stream(spark, root, "result_pages", RESULT_PAGES_SCHEMA)
 
 
-def stream_land_result_pages(spark: SparkSession, root: str) -> DataFrame:
-    work = scratch_dir(spark, "land-pages")
+def stream_land_result_pages(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "land-pages")
     return streams.land_pages_stream(spark, _page_stream(spark, root), work, os.path.join(work, "_checkpoint"))
 
 
-def windowed_landing_volume(spark: SparkSession, root: str) -> DataFrame:
-    work = scratch_dir(spark, "landing-volume")
+def windowed_landing_volume(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "landing-volume")
     return streams.landing_volume_stream(spark, _page_stream(spark, root), work, os.path.join(work, "_checkpoint"))
 
 
@@ -434,11 +433,12 @@ def contract_versions(spark: SparkSession, root: str) -> DataFrame:
     return reload.contract_versions(current, batches)
 
 
-def stream_reload_batches(spark: SparkSession, root: str) -> DataFrame:
+def stream_reload_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     current, _ = _reload_inputs(spark, root)
-    work = scratch_dir(spark, "reload")
+    work = work or scratch_dir(spark, "reload")
     table = os.path.join(work, "contracts")
-    current.write.partitionBy("year").parquet(table)
+    if not exists(spark, os.path.join(table, "_SUCCESS")):
+        current.write.mode("append").partitionBy("year").parquet(table)
     source = table_stream(spark, root, "reload_batches", RELOAD_SCHEMA)
     return streams.reload_stream(spark, source, table, RELOAD_YEAR, work, os.path.join(work, "_checkpoint"))
 
@@ -450,11 +450,11 @@ def _record_stream(spark: SparkSession, root: str) -> DataFrame:
     return table_stream(spark, root, "contract_records", CONTRACT_SCHEMA)
 
 
-def stream_entity_spend(spark: SparkSession, root: str) -> DataFrame:
-    work = scratch_dir(spark, "entity-spend")
+def stream_entity_spend(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "entity-spend")
     return streams.entity_spend_stream(spark, _record_stream(spark, root), work, os.path.join(work, "_checkpoint"))
 
 
-def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
-    work = scratch_dir(spark, "anomaly-alerts")
+def stream_anomaly_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "anomaly-alerts")
     return streams.anomaly_alert_stream(spark, _record_stream(spark, root), work, os.path.join(work, "_checkpoint"))

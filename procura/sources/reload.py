@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions.dates import ddmm_date, register_date
+from procura.functions.money import exact_sum
 from procura.schema import CONTRACT_COLUMNS, RECORD_COLUMNS
 from procura.sources.tables import replace_partition
 
@@ -168,7 +169,7 @@ def contract_versions(current: DataFrame, batches: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list("h")).alias("state"),
             F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.sum("amount").alias("amount"),
+            exact_sum("amount").alias("amount"),
         )
     )
     timeline = points.join(states, on=["ContractId", "t"], how="left")

@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 
 from procura.functions.contractors import flatten_contractors
 from procura.functions.keys import name_key
+from procura.functions.money import exact_sum
 from procura.operators.anomalies import MIN_AMOUNT, MIN_OBS, SCALE, THRESHOLD, _score, _stats
-from procura.schema import CONTRACT_COLUMNS
+from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA
+from procura.session import exists
 from procura.sources import pages as landing
 from procura.sources.reload import apply_batches
 from procura.sources.tables import replace_partition
@@ -44,15 +46,24 @@ def _write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: Sequence
     )
 
 
+def _with_epoch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by all epochs; none if no epoch has written any."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _read_before(spark: SparkSession, path: str, schema: T.StructType, epoch_id: int) -> DataFrame:
     """Rows written by earlier epochs (a replayed epoch never sees its own output)."""
-    if not os.path.exists(path) and "://" not in path:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where(F.col(EPOCH) < F.lit(int(epoch_id)))
+    return _read(spark, path, schema).where(F.col(EPOCH) < F.lit(int(epoch_id)))
 
 
-def _latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    df = spark.read.parquet(path)
+def _latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    df = _read(spark, path, _with_epoch(schema))
     newest = F.max(EPOCH).over(Window.partitionBy(*keys))
     return df.withColumn("__newest", newest).where(F.col(EPOCH) == F.col("__newest")).drop("__newest", EPOCH)
 
@@ -112,8 +123,7 @@ def land_pages_stream(
 
 
 def landed_records(spark: SparkSession, records: str) -> DataFrame:
-    df = spark.read.parquet(records)
-    return df.select(*[c for c in CONTRACT_COLUMNS])
+    return _read(spark, records, _with_epoch(CONTRACT_SCHEMA)).select(*CONTRACT_COLUMNS)
 
 
 # --- running totals ------------------------------------------------------------
@@ -128,7 +138,7 @@ def entity_spend_stream(spark: SparkSession, source: DataFrame, out_root: str, c
     """
     pairs = source.groupBy("EntityId", "ContractId").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.coalesce(F.col("AmountToPay"), F.lit(0.0))).alias("amount"),
+        exact_sum(F.coalesce(F.col("AmountToPay"), F.lit(0.0))).alias("amount"),
         F.max("AmountToPay").alias("max_amount"),
     )
     path = os.path.join(out_root, "pairs")
@@ -137,11 +147,11 @@ def entity_spend_stream(spark: SparkSession, source: DataFrame, out_root: str, c
         _write_epoch(batch, path, epoch_id)
 
     _run(pairs.writeStream.outputMode("update"), checkpoint, fn)
-    latest = _latest(spark, path, ["EntityId", "ContractId"])
+    latest = _latest(spark, path, pairs.schema, ["EntityId", "ContractId"])
     return latest.groupBy("EntityId").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.count("ContractId").cast("bigint").alias("contracts"),
-        F.sum("amount").alias("amount"),
+        exact_sum("amount").alias("amount"),
         F.max("max_amount").alias("max_amount"),
     )
 
@@ -164,7 +174,7 @@ def landing_volume_stream(spark: SparkSession, source: DataFrame, out_root: str,
         _write_epoch(batch, path, epoch_id)
 
     _run(hours.writeStream.outputMode("update"), checkpoint, fn)
-    return _latest(spark, path, ["hour_start"])
+    return _latest(spark, path, hours.schema, ["hour_start"])
 
 
 # --- reloads -------------------------------------------------------------------
@@ -212,6 +222,15 @@ _COUNTED_SCHEMA = T.StructType(
     ]
 )
 
+_ALERT_SCHEMA = T.StructType(
+    [T.StructField("contractor", T.StringType()), T.StructField("contract_id", T.StringType())]
+    + [
+        T.StructField(name, T.DoubleType())
+        for name in ("amount", "median_amount", "mad", "mad_scaled", "abs_dev", "robust_z")
+    ]
+    + [T.StructField("n_obs", T.LongType())]
+)
+
 
 def anomaly_alert_stream(
     spark: SparkSession,
@@ -244,15 +263,15 @@ def anomaly_alert_stream(
         _write_epoch(batch, rows_path, epoch_id)
         touched = batch.select("contractor").distinct()
         _write_epoch(touched, touched_path, epoch_id)
-        every = spark.read.schema(_COUNTED_SCHEMA).parquet(rows_path).where(F.col(EPOCH) <= F.lit(int(epoch_id)))
+        every = _read(spark, rows_path, _COUNTED_SCHEMA).where(F.col(EPOCH) <= F.lit(int(epoch_id)))
         mine = every.join(touched, on="contractor", how="left_semi").drop(EPOCH)
         stats = _stats(mine, min_obs, scale)
         _write_epoch(_score(mine, stats, threshold), alerts_path, epoch_id)
 
     _run(counted_stream.writeStream, checkpoint, fn)
-    touched = spark.read.parquet(touched_path)
+    touched = _read(spark, touched_path, _with_epoch(T.StructType([_COUNTED_SCHEMA["contractor"]])))
     newest = touched.groupBy("contractor").agg(F.max(EPOCH).alias(EPOCH))
-    alerts = spark.read.parquet(alerts_path)
+    alerts = _read(spark, alerts_path, _with_epoch(_ALERT_SCHEMA))
     return alerts.join(newest, on=["contractor", EPOCH], how="inner").drop(EPOCH)
 
 

@@ -1,6 +1,7 @@
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from procura.operators import anomalies
 from procura.operators.medians import group_medians
@@ -44,7 +45,7 @@ def test_summary(rows):
     assert (s["rows_scanned"], s["contractors_with_stats"], s["rows_flagged"]) == (18, 3, 2)
 
 
-def test_medians_match_brute_force_on_both_paths(spark):
+def test_medians_match_brute_force(spark):
     import random
 
     rng = random.Random(3)
@@ -58,9 +59,18 @@ def test_medians_match_brute_force_on_both_paths(spark):
     for k, v in data:
         if v is not None:
             expected.setdefault(k, []).append(v)
-    for small in (10000, 20):  # direct ranking, then the sketch bracketing path
-        got = {r["k"]: (r["n"], r["median"]) for r in group_medians(df, ["k"], "v", small_group=small).collect()}
-        assert set(got) == set(expected)
-        for k, vs in expected.items():
-            assert got[k][0] == len(vs)
-            assert got[k][1] == pytest.approx(statistics.median(vs))
+    got = {r["k"]: (r["n"], r["median"]) for r in group_medians(df, ["k"], "v").collect()}
+    assert set(got) == set(expected)
+    for k, vs in expected.items():
+        assert got[k][0] == len(vs)
+        assert got[k][1] == pytest.approx(statistics.median(vs))
+
+
+def test_median_of_a_group_spread_over_partitions(spark):
+    # One group of nearly equal values, and one whose values all differ.
+    rows = spark.range(40001).select(F.explode(F.array(
+        F.struct(F.lit("tied").alias("k"), F.when(F.col("id") < 100, F.col("id")).otherwise(7000).alias("v")),
+        F.struct(F.lit("even").alias("k"), F.when(F.col("id") > 0, F.col("id")).alias("v")),
+    )).alias("r")).select("r.*")
+    got = {r["k"]: (r["n"], r["median"]) for r in group_medians(rows, ["k"], "v").collect()}
+    assert got == {"tied": (40001, 7000.0), "even": (40000, 20000.5)}

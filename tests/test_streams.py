@@ -1,10 +1,12 @@
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from procura.schema import CONTRACT_SCHEMA, RESULT_PAGES_SCHEMA
+from procura.plans import jobs
+from procura.schema import CONTRACT_SCHEMA, RELOAD_SCHEMA, RESULT_PAGES_SCHEMA
 from procura.sources import pages
 from procura.sources.tables import conform
 from procura.streaming import jobs as streams
@@ -64,8 +66,61 @@ def test_entity_spend_stream(spark, small_root):
     assert norm(got.select("EntityId", "rows", "contracts", "amount", "max_amount")) == norm(batch)
 
 
-def test_no_python_udfs_in_cleaning(spark, small_root):
-    from procura.plans import jobs
+def _table_of_files(spark, root, name, tables):
+    """A table stored as a folder, one file for each DataFrame, in order of arrival."""
+    folder = os.path.join(root, f"{name}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    for df in tables:
+        part = tempfile.mkdtemp(prefix="part-")
+        df.coalesce(1).write.mode("overwrite").parquet(part)
+        (file,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        at = len(os.listdir(folder))
+        target = os.path.join(folder, f"{at}.parquet")
+        shutil.copy(os.path.join(part, file), target)
+        os.utime(target, (1_700_000_000 + at, 1_700_000_000 + at))
+
+
+def test_repeated_page_in_a_later_file_adds_nothing(spark, small_root):
+    root, work = tempfile.mkdtemp(prefix="pages-"), tempfile.mkdtemp(prefix="work-")
+    landed = conform(spark.read.parquet(os.path.join(small_root, "result_pages.parquet")), RESULT_PAGES_SCHEMA)
+    again = landed.withColumn("landing_id", F.col("landing_id") + 1_000_000).withColumn("landed_at", F.expr("landed_at + INTERVAL 9 DAYS"))
+    _table_of_files(spark, root, "result_pages", [landed, again])
+    expected = _rows(pages.land_pages(landed))
+    assert expected and _rows(jobs.stream_land_result_pages(spark, f"file:{root}", f"file:{work}")) == expected
+    # More files arrive, and the job goes on in the same folder.
+    _table_of_files(spark, root, "result_pages", [again])
+    assert _rows(jobs.stream_land_result_pages(spark, f"file:{root}", f"file:{work}")) == expected
+
+
+def test_reload_batch_delivered_again_changes_nothing(spark, small_root):
+    root, work = tempfile.mkdtemp(prefix="reload-"), tempfile.mkdtemp(prefix="work-")
+    os.symlink(os.path.join(small_root, "contract_records.parquet"), os.path.join(root, "contract_records.parquet"))
+    batches = conform(spark.read.parquet(os.path.join(small_root, "reload_batches.parquet")), RELOAD_SCHEMA)
+    ids = sorted(r[0] for r in batches.select("batch_id").distinct().collect())
+    early = batches.where(F.col("batch_id") <= ids[len(ids) // 2])
+    late = batches.where(F.col("batch_id") > ids[len(ids) // 2])
+    _table_of_files(spark, root, "reload_batches", [early, late])
+    expected = _rows(jobs.reload_current_year(spark, small_root))
+    assert _rows(jobs.stream_reload_batches(spark, root, work)) == expected
+    _table_of_files(spark, root, "reload_batches", [early])
+    assert _rows(jobs.stream_reload_batches(spark, root, work)) == expected
 
+
+def test_alerts_of_a_register_without_anomalies(spark):
+    root = tempfile.mkdtemp(prefix="quiet-")
+    one = spark.createDataFrame([(1, "A", 20000.0)], "ContractId long, Contractors string, AmountToPay double")
+    _table_of_files(spark, root, "contract_records", [conform(one, CONTRACT_SCHEMA)])
+    assert jobs.stream_anomaly_alerts(spark, root).collect() == []
+
+
+def test_alerts_equal_the_batch_check(spark, small_root):
+    root = tempfile.mkdtemp(prefix="alerts-")
+    rows = conform(spark.read.parquet(os.path.join(small_root, "contract_records.parquet")), CONTRACT_SCHEMA)
+    _table_of_files(spark, root, "contract_records", [rows.where("year < 2018"), rows.where("year >= 2018 OR year IS NULL")])
+    expected = jobs.contractor_anomaly_check(spark, small_root)
+    assert _rows(jobs.stream_anomaly_alerts(spark, root).select(expected.columns)) == _rows(expected)
+
+
+def test_no_python_udfs_in_cleaning(spark, small_root):
     plan = jobs.clean_contracts(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
