@@ -181,7 +181,8 @@ def fit(sample: DataFrame, fitter: Callable[[Sequence[str | None], np.ndarray],
         model = fitter([rows[i][0] for i in order], np.array([rows[i][1] for i in order], np.int64))
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
-    row = sample.coalesce(1).mapInArrow(run, "model binary").first()
+    # All tasks look for the sample's texts; only what they find goes to the one that fits.
+    row = sample.repartition(1).mapInArrow(run, "model binary").first()
     return pickle.loads(row["model"]) if row else NgramModel((1,), False, np.empty(0, np.int64), np.empty(0), np.empty(0), 0.0)
 
 
