@@ -150,8 +150,9 @@ def link_classes(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     # Only centres that some text isn't linked to leave anything open.
     open_ = compared.join(compared.where(~linked).select("src").distinct(), "src", "left_semi")
     own = F.coalesce("label", "dst").alias("own")
-    marked = open_.join(classes, F.col("dst") == F.col("node"), "left").select("src", "dst", own, "size", F.posexplode("marks"))
     meeting = ["src", "pos", "col"]
+    marked = open_.join(classes, F.col("dst") == F.col("node"), "left").select("src", "dst", own, "size", F.posexplode("marks"))
+    marked = marked.repartition(*meeting)  # a centre may have a third of all texts
     mixed = (
         marked.groupBy(meeting).agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min(F.struct("size", "dst", "own")).alias("first"))
         .where("low < high").select(*meeting, "first")
