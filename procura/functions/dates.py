@@ -15,6 +15,8 @@ not depend on the session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,7 +52,10 @@ def epoch_millis(c: Column | str, cutoff: int = MILLIS_CUTOFF) -> Column:
 
     ``n`` is milliseconds when ``|n| > cutoff``, otherwise seconds.
     """
-    n = F.regexp_extract(_col(c), _EPOCH_PATTERN, 1).try_cast("bigint")
+    return _as_millis(F.regexp_extract(_col(c), _EPOCH_PATTERN, 1).try_cast("bigint"), cutoff)
+
+
+def _as_millis(n: Column, cutoff: int) -> Column:
     return F.try_multiply(n, F.when((n > cutoff) | (n < -cutoff), F.lit(1)).otherwise(F.lit(1000)))
 
 
@@ -63,9 +68,11 @@ def millis_to_ntz(ms: Column) -> Column:
     return F.expr(_EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
-def text_timestamp(c: Column | str) -> Column:
+def text_timestamp(c: Column | str, formats: Sequence[str] = ()) -> Column:
     """Timestamp of ISO, ``MM/dd/yyyy`` or ``dd/MM/yyyy`` text, tried in that order.
 
+    ``formats`` lists further Spark datetime patterns, tried after these in the order given;
+    they are read in the session's time zone, which ``configure`` sets to UTC.
     ISO text keeps its local wall-clock time; a zone designator is dropped.
     Partial dates and anything else give NULL.
     """
@@ -73,13 +80,14 @@ def text_timestamp(c: Column | str) -> Column:
     iso = F.regexp_extract(c, _ISO_PATTERN, 1).try_cast("timestamp_ntz")
     mdy = F.try_to_date(c, "MM/dd/yyyy")
     dmy = F.try_to_date(c, "dd/MM/yyyy")
-    return F.coalesce(iso, F.coalesce(mdy, dmy).cast("timestamp_ntz"))
+    further = [F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(iso, F.coalesce(mdy, dmy).cast("timestamp_ntz"), *further)
 
 
-def register_timestamp(c: Column | str, cutoff: int = MILLIS_CUTOFF) -> Column:
+def register_timestamp(c: Column | str, cutoff: int = MILLIS_CUTOFF, formats: Sequence[str] = ()) -> Column:
     """Timestamp of any readable register date text, else NULL."""
     c = _col(c)
-    return F.coalesce(millis_to_ntz(epoch_millis(c, cutoff)), text_timestamp(c))
+    return F.coalesce(millis_to_ntz(epoch_millis(c, cutoff)), text_timestamp(c, formats))
 
 
 def iso_text(ts: Column) -> Column:
@@ -87,10 +95,20 @@ def iso_text(ts: Column) -> Column:
     return F.regexp_replace(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), r"\.000000$", "")
 
 
-def normalize_date_text(c: Column | str, cutoff: int = MILLIS_CUTOFF) -> Column:
+def normalize_date_text(c: Column | str, cutoff: int = MILLIS_CUTOFF, formats: Sequence[str] = ()) -> Column:
     """Readable dates become ISO text; unreadable text, empty text and NULL stay as they are."""
     c = _col(c)
-    return F.coalesce(iso_text(register_timestamp(c, cutoff)), c)
+    return F.coalesce(iso_text(register_timestamp(c, cutoff, formats)), c)
+
+
+def epoch_number_text(c: Column | str, cutoff: int = MILLIS_CUTOFF) -> Column:
+    """ISO text of a numeric column that counts as the number in ``/Date(n)/`` does.
+
+    Fractions are dropped.  A number outside years 1-9999 stays, as plain digits.
+    """
+    c = _col(c)
+    iso = iso_text(millis_to_ntz(_as_millis(c.try_cast("bigint"), cutoff)))
+    return F.coalesce(iso, c.try_cast("decimal(38,0)").cast("string"), c.cast("string"))
 
 
 def iso_date(c: Column | str) -> Column:

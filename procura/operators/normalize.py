@@ -12,10 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from procura.functions.contractors import flatten_contractors
 from procura.functions.dates import (
     MILLIS_CUTOFF,
+    epoch_number_text,
     is_iso_timestamp_text,
     normalize_date_text,
     register_date,
@@ -35,12 +37,18 @@ def normalize_dates(
     date_columns: Sequence[str] = DATE_COLUMNS,
     contractors_column: str | None = CONTRACTORS,
     cutoff: int = MILLIS_CUTOFF,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Rewrite date columns to ISO text and the contractor list to ``"A; B"``.
 
-    Rows, row count and all other columns are unchanged; absent columns are skipped.
+    Numeric date columns hold epoch milliseconds or seconds; ``formats`` lists further
+    patterns of text dates, tried after the usual ones.  Rows, row count and all other
+    columns are unchanged; absent columns are skipped.
     """
-    changes = {c: normalize_date_text(F.col(c), cutoff) for c in _present(df, date_columns)}
+    changes = {
+        c: epoch_number_text(c, cutoff) if isinstance(df.schema[c].dataType, NumericType) else normalize_date_text(c, cutoff, formats)
+        for c in _present(df, date_columns)
+    }
     if contractors_column and contractors_column in df.columns:
         changes[contractors_column] = flatten_contractors(F.col(contractors_column))
     return df.withColumns(changes) if changes else df

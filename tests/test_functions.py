@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from procura.functions.contractors import flatten_contractors
-from procura.functions.dates import normalize_date_text, register_date, iso_date
+from procura.functions.dates import epoch_number_text, normalize_date_text, register_date, iso_date
 from procura.functions.keys import folded_key, name_key
 
 
@@ -113,3 +113,22 @@ def test_extreme_epochs_and_trailing_text_stay(spark):
     names = ['[{"Name":"A"}] x', '{"Name":"A"}{}', '1, 2', ' {"Name":"B"} ', '[{"Name":"A"},{"Name":"B"}]', "", None]
     rows = spark.createDataFrame([(t,) for t in names], "t string").select(flatten_contractors("t")).collect()
     assert [r[0] for r in rows] == [*names[:3], "B", "A; B", "", None]
+
+
+def test_further_date_formats_come_after_the_usual_ones(spark):
+    values = ["31.12.2024", "2024/12/31 08:30", "01/02/2025", "2021-12-30", "/Date(1735790400)/", "32.12.2024", "", None]
+    formats = ("dd.MM.yyyy", "yyyy/MM/dd HH:mm", "dd/MM/yyyy")
+    found = _one(spark, values, lambda c: normalize_date_text(c, formats=formats))
+    assert found[:2] == ["2024-12-31T00:00:00", "2024-12-31T08:30:00"]
+    assert found[2:] == _one(spark, values, normalize_date_text)[2:]
+
+
+def test_numeric_dates(spark):
+    values = [1735790400000, 1735790400, 1735790400123, 0, -1, 999_999_999_999_999, -(2**63), None]
+    expected = [
+        "2025-01-02T04:00:00", "2025-01-02T04:00:00", "2025-01-02T04:00:00.123000",
+        "1970-01-01T00:00:00", "1969-12-31T23:59:59", "999999999999999", "-9223372036854775808", None,
+    ]
+    assert _one(spark, values, epoch_number_text, "bigint") == expected
+    assert _one(spark, list(map(float, values[:6])), epoch_number_text, "double") == expected[:6]
+    assert _one(spark, [float("nan"), 1e20], epoch_number_text, "double") == ["NaN", "100000000000000000000"]
