@@ -12,7 +12,7 @@ for any at all.  A URL that is null or has no ``://`` has an empty host and path
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procura.llm import unwanted_hosts
+
 WORD = np.uint64
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -39,10 +41,21 @@ def site_rule(name: str, verdict: str) -> Rule:
     return Rule(name, f"*.{name}**", verdict)
 
 
-#: Hosts named after what unwanted sites sell.
-UNWANTED = tuple(
-    Rule(word, f"*{word}*/**", "block")
-    for word in ("spam", "pills", "casino", "porn", "viagra", "payday-loan", "warez", "free-download", "click-here")
+def word_rules(word: str, verdict: str) -> list[Rule]:
+    """Rules for hosts that have the word between dots and hyphens, or at their end."""
+    inside = [f"*{before}{word}{after}**" for before in ".-" for after in ".-"]
+    return [Rule(word, pattern, verdict) for pattern in [*inside, f"*.{word}", f"*.{word}/**", f"*.{word}:**"]]
+
+
+def listed(lists: Mapping[str, str]) -> list[str]:
+    return [word for words in lists.values() for word in words.split()]
+
+
+#: Hosts named after what unwanted sites offer.  The first wildcard ends at the host's end.
+UNWANTED = (
+    *(Rule(stem, f"*{stem}**", "block") for stem in listed(unwanted_hosts.STEMS)),
+    *(rule for word in listed(unwanted_hosts.WORDS) for rule in word_rules(word, "block")),
+    *(Rule(name, f"*{name}**", "allow") for name in unwanted_hosts.HARMLESS.split()),
 )
 
 
