@@ -46,6 +46,7 @@ your here value insert replace with enter sample dummy default temp guest demo p
 love money master monkey dragon sunshine princess football baseball shadow superman batman
 summer winter spring autumn hello world qwerty iloveyou trustno server system service account
 database access api auth client code data my the this that is not none null true false
+string number hidden required optional
 """.split()
 RANKS = {word: log10(rank + 2) for rank, word in enumerate(WORDS)}
 LONGEST_WORD = max(map(len, WORDS))
@@ -68,6 +69,8 @@ def guess_cost(value: str) -> float:
     for start in range(n):
         if value[start].isdigit() and (m := DATE.match(value, start)):
             dates.setdefault(m.end(), []).append(start)
+    # Who guesses single characters tries all letters and digits, in both cases if the value has both.
+    letters = 36 if value in (lower, value.upper()) else 62
     same = walk = 0
     for end in range(1, n + 1):
         c = value[end - 1]
@@ -75,10 +78,12 @@ def guess_cost(value: str) -> float:
             same = end - 1
         if end > 1 and (lower[end - 2], lower[end - 1]) not in STEPS:
             walk = end - 1
-        size = 10 if c.isdigit() else 26 if c.isalpha() else 4 if c in "-_. " else 33
+        size = letters if c.isalnum() else 33
         # Single characters next to each other make one part.
         brute[end] = min(best[end - 1] + PART, brute[end - 1]) + log10(size)
         options = [brute[end]]
+        if c in "-_. ":  # between words
+            options.append(best[end - 1] + PART + log10(4))
         for start in range(max(0, end - LONGEST_WORD), end - 1):
             if (rank := RANKS.get(lower[start:end])) is not None:
                 options.append(best[start] + PART + rank + (lower[start:end] != value[start:end]))
