@@ -13,7 +13,7 @@ connect.  Words are compared in lower case and without punctuation.
 4. In each bucket every text is compared, by its shingles, with the one that meets the
    most others in all its buckets: of many edited copies, usually the original.
 5. Texts that aren't linked to their centre can still be linked to each other.  They
-   then differ from the centre alike, so a few MinHash values of these differences bring
+   then differ from the centre alike, so some MinHash values of these differences bring
    them together, and each is compared with the shortest text it meets there.
 
 Every step compares a text with a bounded number of others, never all pairs of a bucket.
@@ -39,7 +39,7 @@ BANDS, ROWS = 32, 8
 SLOTS = BANDS * ROWS
 LEAST = 0.8
 #: MinHash values of a text's differences from its centre.
-MARKS = mix(np.arange(1, 9, dtype=WORD))
+MARKS = mix(np.arange(1, 65, dtype=WORD))
 #: Up to this many ids (about 100 MB in an executor) are sent to the documents; more are
 #: joined by a shuffle.
 SENT_IDS = 4_000_000
@@ -125,7 +125,8 @@ def differences(one: Column, other: Column) -> Column:
                     own = shingle_set(text)
                 found = shingle_set(b.as_py())
                 only = np.setxor1d(found, own, assume_unique=True)
-                marks = mix(only[:, None] ^ MARKS).min(0).view(np.int64) if len(only) else []
+                parts = np.array_split(only, len(only) // 4096 + 1)  # long texts have many differences
+                marks = np.min([mix(part[:, None] ^ MARKS).min(0) for part in parts], 0).view(np.int64) if len(only) else []
                 union = (len(found) + len(own) + len(only)) // 2
                 out.append({"similarity": 1 - len(only) / max(union, 1), "size": len(found), "marks": marks})
             yield pa.array(out, pa.struct([("similarity", pa.float64()), ("size", pa.int64()), ("marks", pa.list_(pa.int64()))]))
