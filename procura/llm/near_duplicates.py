@@ -5,10 +5,10 @@ once each, are in both (Jaccard similarity); a class holds all documents that li
 connect.  Words are compared in lower case and without punctuation.
 
 1. Documents with the same words are one text, found by a fingerprint.
-2. Each text gets a signature.  Every shingle sends out arrivals at random times, the
-   faster the more often the text has it, each to a random slot; a slot keeps its
-   first.  A shingle stops when its next arrival comes after the last slot's first.
-   Slots agree with the probability Jaccard similarity of the weighted shingles.
+2. Each text gets a signature.  Every shingle sends out arrivals at random times, each to
+   a random slot; a slot keeps its first.  A shingle stops when its next arrival comes
+   after the last slot's first.  All shingles weigh the same, however often a text
+   repeats them, so slots agree with the probability that defines a link.
 3. Signatures are cut into bands; texts that agree in a band share a bucket.
 4. In each bucket every text is compared, by its shingles, with the one that meets the
    most others in all its buckets: of many edited copies, usually the original.
@@ -48,27 +48,24 @@ SENT_IDS = 4_000_000
 def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """ProbMinHash signatures, one row of ``SLOTS`` shingles for each text.
 
-    ``hashes`` holds the shingles of all texts and ``counts`` how many each has.  A
-    shingle found ``n`` times weighs ``1 + log(n)``.
+    ``hashes`` holds the shingles of all texts and ``counts`` how many each has.
     """
     texts = len(counts)
     # Distinct shingles of each text: 44 bits of the hash behind the text's number.
     keys = np.sort(np.repeat(np.arange(texts, dtype=WORD) << WORD(44), counts) | hashes >> WORD(20))
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    weight = 1 + np.log(np.diff(first, append=len(keys)))
-    keys = keys[first]
+    keys = keys[np.flatnonzero(np.diff(keys, prepend=~keys[:1]))]
     text, shingle = (keys >> WORD(44)).astype(np.int64), keys & WORD((1 << 44) - 1)
     times, kept = np.full(texts * SLOTS, np.inf), np.zeros(texts * SLOTS, WORD)
     state, time = mix(shingle), np.zeros(len(shingle))
     while len(shingle):
         state = mix(state + WORD(MULTIPLIER))
-        time = time - np.log(((state >> WORD(11)).astype(np.float64) + 0.5) * 2.0**-53) / weight
+        time = time - np.log(((state >> WORD(11)).astype(np.float64) + 0.5) * 2.0**-53)
         slot = text * SLOTS + (state & WORD(SLOTS - 1)).astype(np.int64)
         np.minimum.at(times, slot, time)
         won = time == times[slot]
         kept[slot[won]] = shingle[won]
         going = time < times.reshape(texts, SLOTS).max(1)[text]
-        text, shingle, weight, state, time = text[going], shingle[going], weight[going], state[going], time[going]
+        text, shingle, state, time = text[going], shingle[going], state[going], time[going]
     return kept.reshape(texts, SLOTS)
 
 
