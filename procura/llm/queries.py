@@ -12,7 +12,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm import decontamination, host_rules, languages, linear, near_duplicates, packing, secrets, token_counts, url_rules
+from procura.llm import (
+    collocations,
+    decontamination,
+    host_rules,
+    languages,
+    linear,
+    manifest,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    secrets,
+    token_counts,
+    url_rules,
+)
 
 
 #: Scores from which a document counts as toxic, and as of good quality.
@@ -130,3 +143,34 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return decontamination.find_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats an earlier passage, and a digest of what is left."""
+    found = repeated_passages.without_repeats(read(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, and whether it notices lost line breaks.
+
+    Every other document's digest is taken anew from its text without line breaks.
+    """
+    documents = read(spark, root, "documents")
+    known = ("doc_id", "source", "lang", "n_chars")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    rows = documents.select(
+        "doc_id",
+        "source",
+        manifest.digest(*map(F.col, known), F.col("text")).alias("leaf"),
+        manifest.digest(*map(F.col, known), F.coalesce(damaged, "text")).alias("seen"),
+    )
+    proven = manifest.prove(rows, "source", "doc_id", "leaf").withColumn("folded_root", manifest.fold(F.col("seen"), F.col("path")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.phrases(read(spark, root, "documents"))
