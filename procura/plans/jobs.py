@@ -32,12 +32,13 @@ from procura.operators import (
     reviews,
     sketches,
 )
-from procura.plans import cleaning
+from procura.plans import cleaning, refresh
 from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA, RELOAD_SCHEMA, RESULT_PAGES_SCHEMA
-from procura.session import configure, exists, materialize, scratch_dir
+from procura.session import configure, materialize, scratch_dir
 from procura.sources import pages as landing
 from procura.sources import reload
 from procura.sources.tables import conform, read_table, table_path
+from procura.sources.versions import YearlyTable
 from procura.streaming import jobs as streams
 
 # The register's current named term and the grouping reported first.
@@ -436,11 +437,19 @@ def contract_versions(spark: SparkSession, root: str) -> DataFrame:
 def stream_reload_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     current, _ = _reload_inputs(spark, root)
     work = work or scratch_dir(spark, "reload")
-    table = os.path.join(work, "contracts")
-    if not exists(spark, os.path.join(table, "_SUCCESS")):
-        current.write.mode("append").partitionBy("year").parquet(table)
+    table = YearlyTable(spark, os.path.join(work, "contracts"), CONTRACT_SCHEMA)
+    if not table.years:
+        table.publish(current)
     source = table_stream(spark, root, "reload_batches", RELOAD_SCHEMA)
-    return streams.reload_stream(spark, source, table, RELOAD_YEAR, work, os.path.join(work, "_checkpoint"))
+    return streams.reload_stream(source, table, RELOAD_YEAR, os.path.join(work, "_checkpoint"))
+
+
+def refresh_register(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The register after all reload batches, cleaned; a later run with the same ``work``
+    folder applies new batches only and cleans the reloaded year only."""
+    _, batches = _reload_inputs(spark, root)
+    work = work or scratch_dir(spark, "register")
+    return refresh.refresh_register(_records(spark, root), batches, _rules(spark, root), RELOAD_YEAR, work)
 
 
 # --- streams over the register -------------------------------------------------------------------

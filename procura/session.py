@@ -12,6 +12,7 @@ import atexit
 import contextlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,11 +70,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 _staged: list = []
 
 
-def _remove_staged() -> None:
-    """Remove the tables that ``materialize`` wrote in this process."""
-    for path, configuration in _staged:
+def _remove_staged(first: int = 0, last: int | None = None) -> None:
+    """Remove the tables that ``materialize`` wrote in this process, or some of them."""
+    for path, configuration in _staged[first:last]:
         with contextlib.suppress(Exception):  # the JVM may be gone already
             path.getFileSystem(configuration).delete(path, True)
+    del _staged[first:last]
 
 
 atexit.register(_remove_staged)
@@ -94,3 +96,11 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     _staged.append((spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()))
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settle(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns and remove the tables it materialized on the way."""
+    before = len(_staged)
+    result = materialize(build())
+    _remove_staged(before, -1)
+    return result

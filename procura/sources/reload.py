@@ -28,17 +28,13 @@ such rows in a batch are ignored.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.functions.dates import ddmm_date, register_date
 from procura.functions.money import exact_sum
 from procura.schema import CONTRACT_COLUMNS, RECORD_COLUMNS
-from procura.sources.tables import replace_partition
+from procura.sources.versions import YearlyTable
 
 
 def batch_windows(batches: DataFrame) -> DataFrame:
@@ -191,49 +187,15 @@ def contract_versions(current: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def run_reload(
-    spark: SparkSession,
-    table_path: str,
-    batches: DataFrame,
-    year: int,
-    ledger_path: str,
-    staging_root: str,
-) -> list[int]:
-    """Apply the batches not yet applied to one year of a yearly table.
-
-    The ledger (a JSON-lines file per run under ``ledger_path``) records applied
-    batch ids, so a restart resumes after the last applied batch and a batch
-    delivered again changes nothing.  The new year is staged under
-    ``staging_root`` before it replaces the year it was read from; the year is
-    replaced even when the result is empty.
+def reload_year(table: YearlyTable, batches: DataFrame, year: int) -> bool:
+    """Apply the batches that aren't in the table yet to one of its years; false if there are none.
+
+    The table notes the last batch together with the new rows, so a job that stopped at any
+    point is simply run again, and a batch that is delivered again changes nothing.
     """
-    applied = applied_batches(spark, ledger_path)
-    pending = batches.where(~F.col("batch_id").isin(applied)) if applied else batches
-    last = max(applied) if applied else 0
-    pending = pending.where(F.col("batch_id") > F.lit(last))
-    ids = sorted(r["batch_id"] for r in pending.select("batch_id").distinct().collect())
-    if not ids:
-        return []
-    current = spark.read.parquet(table_path).where(F.col("year") == F.lit(year))
-    result = apply_batches(current, pending)
-    stage = os.path.join(staging_root, f"reload-{year}-{uuid.uuid4().hex}")
-    result.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage)
-    replace_partition(spark, staged.select(*CONTRACT_COLUMNS), table_path, "year", year)
-    record_applied(spark, ledger_path, ids)
-    return ids
-
-
-def applied_batches(spark: SparkSession, ledger_path: str) -> list[int]:
-    try:
-        df = spark.read.json(ledger_path)
-    except Exception:
-        return []
-    if "batch_id" not in df.columns:
-        return []
-    return [int(r["batch_id"]) for r in df.select("batch_id").distinct().collect()]
-
-
-def record_applied(spark: SparkSession, ledger_path: str, ids: list[int]) -> None:
-    rows = [json.dumps({"batch_id": int(i)}) for i in ids]
-    spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.mode("append").text(ledger_path)
+    pending = batches.where(F.col("batch_id") > table.notes.get("batch", 0))
+    last = pending.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return False
+    table.publish(apply_batches(table.read([year]), pending), [year], batch=last)
+    return True

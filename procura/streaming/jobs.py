@@ -30,8 +30,8 @@ from procura.operators.anomalies import MIN_AMOUNT, MIN_OBS, SCALE, THRESHOLD, _
 from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA
 from procura.session import exists
 from procura.sources import pages as landing
-from procura.sources.reload import apply_batches
-from procura.sources.tables import replace_partition
+from procura.sources.reload import reload_year
+from procura.sources.versions import YearlyTable
 
 EPOCH = "epoch"
 
@@ -180,35 +180,14 @@ def landing_volume_stream(spark: SparkSession, source: DataFrame, out_root: str,
 # --- reloads -------------------------------------------------------------------
 
 
-def reload_stream(
-    spark: SparkSession,
-    source: DataFrame,
-    table_path: str,
-    year: int,
-    out_root: str,
-    checkpoint: str,
-) -> DataFrame:
-    """Apply reload batches as they arrive to one year of ``table_path``.
+def reload_stream(source: DataFrame, table: YearlyTable, year: int, checkpoint: str) -> DataFrame:
+    """Apply reload batches as they arrive to one year of a table; returns that year.
 
-    Each epoch applies the batches it received (skipping ids an earlier epoch
-    applied), stages the new year under ``out_root`` and replaces the year in
-    ``table_path``; the table stays readable between epochs.
+    Each micro-batch publishes the new year in one step, so the table stays readable and a
+    micro-batch that is repeated after a stop finds its batches applied.
     """
-    ledger = os.path.join(out_root, "applied")
-    ledger_schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField(EPOCH, T.LongType())])
-
-    def fn(batch: DataFrame, epoch_id: int) -> None:
-        done = _read_before(spark, ledger, ledger_schema, epoch_id).select("batch_id")
-        last = done.agg(F.max("batch_id")).first()[0] or 0
-        fresh = batch.where(F.col("batch_id") > F.lit(last))
-        current = spark.read.parquet(table_path).where(F.col("year") == F.lit(year))
-        stage = os.path.join(out_root, "staged", f"epoch={int(epoch_id)}")
-        apply_batches(current, fresh).write.mode("overwrite").parquet(stage)
-        replace_partition(spark, spark.read.parquet(stage).select(*CONTRACT_COLUMNS), table_path, "year", year)
-        _write_epoch(fresh.select("batch_id").distinct(), ledger, epoch_id)
-
-    _run(source.writeStream, checkpoint, fn)
-    return spark.read.parquet(table_path).where(F.col("year") == F.lit(year)).select(*CONTRACT_COLUMNS)
+    _run(source.writeStream, checkpoint, lambda batch, _: reload_year(table, batch, year))
+    return table.read([year])
 
 
 # --- anomaly alerts ---------------------------------------------------------------
