@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from procura.operators import (
     anomalies,
     classifier,
+    commitments,
     corrections,
     graphs,
     names,
@@ -30,10 +31,11 @@ from procura.operators import (
     profiles,
     reports,
     reviews,
+    rule_tables,
     sketches,
 )
 from procura.plans import cleaning, refresh
-from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA, RELOAD_SCHEMA, RESULT_PAGES_SCHEMA
+from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA, KEYED_SCHEMA, RELOAD_SCHEMA, RESULT_PAGES_SCHEMA
 from procura.session import configure, materialize, scratch_dir
 from procura.sources import pages as landing
 from procura.sources import reload
@@ -125,6 +127,21 @@ def clean_contracts(spark: SparkSession, root: str) -> DataFrame:
     return _clean(spark, root)
 
 
+def apply_review_decisions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The register corrected by the rule file and by what reviewers decided.
+
+    ``work`` receives the combined rules (``rules``) and the corrected register (``clean``).
+    """
+    work = work or scratch_dir(spark, "decisions")
+    keyed = _keyed_once(spark, root)
+    combined = rule_tables.with_decisions(read_table(spark, root, "fix_rules"), reviews.rules_from_reviews(_reviews(spark, root), keyed))
+    combined.write.mode("overwrite").parquet(os.path.join(work, "rules"))
+    combined = spark.read.parquet(os.path.join(work, "rules"))
+    clean = YearlyTable(spark, os.path.join(work, "clean"), KEYED_SCHEMA)
+    clean.publish(rule_tables.apply_rule_table(names.merge_names(keyed), combined))
+    return clean.read()
+
+
 def rule_match_report(spark: SparkSession, root: str) -> DataFrame:
     return corrections.rule_effects(_merged(spark, root), _rules(spark, root))
 
@@ -302,6 +319,10 @@ def contracts_spanning_terms(spark: SparkSession, root: str) -> DataFrame:
     return periods.contracts_spanning_terms(_clean_once(spark, root), _terms(spark, root))
 
 
+def contracts_in_force(spark: SparkSession, root: str) -> DataFrame:
+    return commitments.contracts_in_force(_clean(spark, root))
+
+
 # --- profiles -------------------------------------------------------------------------
 
 
