@@ -81,21 +81,21 @@ def window_keys(hashes: np.ndarray, counts: np.ndarray, sizes: Sequence[int]) ->
                 yield text, keys_of(window, OFFSETS[k], size)
 
 
-def bitmap(values: DataFrame) -> np.ndarray:
-    """A map with the bit of each value of the column ``value`` set.
+def bitmap(values: DataFrame, bits: int = BITMAP_BITS) -> np.ndarray:
+    """A map of ``2**bits`` bits with the bit of each value of the column ``value`` set.
 
     Its size doesn't depend on how many values there are.
     """
-    bit = F.shiftrightunsigned("value", 64 - BITMAP_BITS)
-    words = values.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(value >>> 39 & 63 as int))")).alias("bits"))
-    found = words.toArrow()
-    out = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    bit = F.shiftrightunsigned("value", 64 - bits)
+    one = F.expr(f"shiftleft(1L, cast(value >>> {64 - bits} & 63 as int))")
+    found = values.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    out = np.zeros(1 << bits - 6, np.int64)
     out[found["word"].to_numpy()] = found["bits"].to_numpy()
     return out.view(WORD)
 
 
 def in_bitmap(values: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    bit = values >> WORD(64 - BITMAP_BITS)
+    bit = values >> WORD(65 - 6 - len(bits).bit_length())
     return bits[bit >> WORD(6)] >> (bit & WORD(63)) & WORD(1) > 0
 
 

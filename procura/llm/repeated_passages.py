@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from procura.llm.decontamination import bitmap, in_bitmap
 from procura.llm.text import NEAR, TABLES, WORD, mix, slices
-from procura.session import materialize
+from procura.session import materialize, settle
 
 GRAM = 50
 LENGTH = 2 * GRAM
@@ -44,10 +44,12 @@ INSIDE = LENGTH - GRAM + 1
 #: Suffixes that are refined together, and the bytes that all of them hold.
 STEP = 8
 CORE = LENGTH - STEP + 1
-#: A run's start is kept together with its number of suffixes, which is INSIDE at most.
-COUNT_BITS = 6
-COUNT = (1 << COUNT_BITS) - 1
+#: A place is the document's ``twin``, a run's start there and its number of suffixes in one number.
+COUNT_BITS, PLACE_BITS = 6, 37
+COUNT, START = (1 << COUNT_BITS) - 1, (1 << PLACE_BITS - COUNT_BITS) - 1
 DOCUMENT = ("doc", "twin")
+#: 16 MB, for some 100 million repeated buckets; with more, rows that aren't repeated are shuffled, too.
+BITMAP_BITS = 27
 
 
 def smallest(values: np.ndarray, size: int) -> np.ndarray:
@@ -123,14 +125,13 @@ def several(texts: DataFrame, keys: Callable[[Suffixes], np.ndarray]) -> np.ndar
                     yield pa.RecordBatch.from_pydict({"value": value.view(np.int64), "n": n})
 
     counted = texts.select("text").mapInArrow(run, "value bigint, n bigint")
-    return bitmap(counted.groupBy("value").agg(F.sum("n").alias("n")).where("n > 1"))
+    return bitmap(counted.groupBy("value").agg(F.sum("n").alias("n")).where("n > 1"), BITMAP_BITS)
 
 
 def listed(texts: DataFrame, choose: Callable[[Suffixes], tuple[np.ndarray, ...]]) -> DataFrame:
     """``(doc, twin, parts)``: what ``choose`` picks out of each text.
 
-    ``choose`` returns two keys, the start and the number of suffixes of each part.  A part's
-    place is its start in the document, shifted by COUNT_BITS, plus that number.
+    ``choose`` returns two keys, the start and the number of suffixes of each part.
     """
     kind = texts.schema["doc"].dataType.simpleString()
 
@@ -145,7 +146,8 @@ def listed(texts: DataFrame, choose: Callable[[Suffixes], tuple[np.ndarray, ...]
                     continue
                 one, two, start, size = (np.concatenate(x) for x in zip(*found, strict=True))
                 text = np.searchsorted(all_.ends, start, "right")
-                place = (start - all_.begins[text] + rows["begin"].to_numpy()[text] << COUNT_BITS) + size
+                begin = start - all_.begins[text] + rows["begin"].to_numpy()[text]
+                place = (rows["twin"].to_numpy()[text] << PLACE_BITS) + (begin << COUNT_BITS) + size
                 owner, count = np.unique(text, return_counts=True)
                 parts = pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in (one, two, place)], ["one", "two", "place"])
                 parts = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *count]).astype(np.int32)), parts)
@@ -156,13 +158,13 @@ def listed(texts: DataFrame, choose: Callable[[Suffixes], tuple[np.ndarray, ...]
 
 
 def first_places(found: DataFrame) -> DataFrame:
-    """``(one, two, doc, twin, place)``: the first place of each pair of keys."""
-    each = found.select(*DOCUMENT, F.explode("parts").alias("part")).select("part.*", *DOCUMENT)
-    return materialize(each.groupBy("one", "two").agg(F.min(F.struct(*DOCUMENT, "place")).alias("first")).select("one", "two", "first.*"))
+    """``(one, doc, place)``: the first place of each pair of keys."""
+    each = found.select("doc", F.explode("parts").alias("part")).select("part.*", "doc")
+    return materialize(each.groupBy("one", "two").agg(F.min(F.struct("doc", "place")).alias("first")).select("one", "first.*"))
 
 
 def by_document(places: DataFrame, name: str) -> DataFrame:
-    return places.groupBy(*DOCUMENT).agg(F.collect_list("place").alias(name))
+    return places.groupBy("doc", F.shiftright("place", PLACE_BITS).alias("twin")).agg(F.collect_list("place").alias(name))
 
 
 def later_places(found: DataFrame, first: DataFrame) -> DataFrame:
@@ -174,10 +176,21 @@ def later_places(found: DataFrame, first: DataFrame) -> DataFrame:
     return grouped.select(*DOCUMENT, F.array_except("places", "own").alias("places"))
 
 
-def with_texts(documents: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """The documents with their places."""
+def with_places(documents: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have places, with these or null, and those that have none.
+
+    They are told apart by a bitmap of fixed size, so that texts without places aren't shuffled.
+    """
+    named = bitmap(places.select(F.xxhash64(*DOCUMENT).alias("value")))
+
+    @F.arrow_udf("boolean")
+    def may_have(value: pa.Array) -> pa.Array:
+        return pa.array(in_bitmap(value.to_numpy().view(WORD), named))
+
     own = places.toDF("of", "of_twin", "places")
-    return documents.join(own, F.col("doc").eqNullSafe(F.col("of")) & (F.col("twin") == F.col("of_twin")), how).drop("of", "of_twin")
+    same = F.col("doc").eqNullSafe(F.col("of")) & (F.col("twin") == F.col("of_twin"))
+    found = may_have(F.xxhash64(*DOCUMENT))
+    return documents.where(found).join(own, same, "left").drop("of", "of_twin"), documents.where(~found)
 
 
 def cut_out(documents: DataFrame) -> DataFrame:
@@ -188,7 +201,7 @@ def cut_out(documents: DataFrame) -> DataFrame:
         for b in batches:
             for i, (text, places) in enumerate(zip(b["text"], b["places"], strict=True)):
                 data, places = (text.as_py() or "").encode("utf-8", "replace"), places.values.to_numpy()
-                begins = places >> COUNT_BITS
+                begins = places >> COUNT_BITS & START
                 cut = [data[at : at + n + LENGTH - 1] for at, n in zip(begins.tolist(), (places & COUNT).tolist(), strict=True)]
                 own = b.slice(i, 1).take(pa.array(np.zeros(len(cut), np.int64)))
                 yield pa.RecordBatch.from_arrays([own["doc"], own["twin"], pa.array(begins), pa.array(cut, pa.binary())], [*DOCUMENT, "begin", "text"])
@@ -208,7 +221,8 @@ def repeated_places(documents: DataFrame) -> DataFrame:
     found = listed(documents, runs)
     first = first_places(found)
     mixed = first.groupBy("one").count().where("count > 1").select("one")
-    opened = cut_out(with_texts(documents, by_document(first.join(mixed, "one", "left_semi"), "places"), "inner"))
+    opened = materialize(by_document(first.join(mixed, "one", "left_semi"), "places"))
+    opened = cut_out(with_places(documents, opened)[0].where("places is not null"))
 
     def each_core(s: Suffixes) -> np.ndarray:
         own, core = s.cores()
@@ -238,8 +252,9 @@ def removed(text: Column, places: Column) -> Column:
                 out = np.zeros(0, bool)
                 if own.is_valid:
                     place, edge = own.values.to_numpy(), np.zeros(len(data) + 1, np.int64)
-                    np.add.at(edge, place >> COUNT_BITS, 1)
-                    np.add.at(edge, (place >> COUNT_BITS) + (place & COUNT) + LENGTH - 1, -1)
+                    start = place >> COUNT_BITS & START
+                    np.add.at(edge, start, 1)
+                    np.add.at(edge, start + (place & COUNT) + LENGTH - 1, -1)
                     out = np.cumsum(edge[:-1]) > 0
                     data = np.frombuffer(data, np.uint8)[~out].tobytes()
                 rows.append((data, int(out.sum()), int(np.count_nonzero(np.diff(out, prepend=False) & out))))
@@ -256,8 +271,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     ``kept`` holds UTF-8 bytes, in which a cut may have parted a character.
     """
-    twin = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0))
+    twin = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)) % (1 << 63 - PLACE_BITS)
     documents = documents.select(F.col("doc_id").alias("doc"), twin.alias("twin"), F.lit(0).cast("bigint").alias("begin"), "text")
-    found = with_texts(documents, repeated_places(documents), "left")
+    found, others = with_places(documents, settle(lambda: repeated_places(documents)))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
-    return found.select(F.col("doc").alias("doc_id"), size, removed(F.col("text"), F.col("places")).alias("r")).select("doc_id", "n_bytes", "r.*")
+    whole = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("kept")
+    none = F.lit(0).cast("bigint")
+    left = found.select(F.col("doc").alias("doc_id"), size, removed(F.col("text"), F.col("places")).alias("r")).select("doc_id", "n_bytes", "r.*")
+    return left.unionByName(others.select(F.col("doc").alias("doc_id"), size, whole, none.alias("n_removed"), none.alias("n_spans")))
