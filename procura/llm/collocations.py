@@ -39,6 +39,8 @@ LEAST = 30
 #: A longer phrase with this share of a phrase's occurrences (in percent) stands for it.
 SUBSUMES = 80
 FIRST = 2000
+#: 16 MB; with far more than 100 million frequent phrases, stripes take up rare ones, too.
+BITMAP_BITS = 27
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -119,7 +121,7 @@ def frequent(texts: DataFrame, size: int, known: np.ndarray | None, least: int)
             yield pa.RecordBatch.from_pydict({"value": value.view(np.int64), "n": n})
 
     counted = texts.mapInArrow(run, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
-    return bitmap(counted.where(F.col("n") >= least))
+    return bitmap(counted.where(F.col("n") >= least), BITMAP_BITS)
 
 
 def stripes(texts: DataFrame, least: int = LEAST) -> DataFrame:
