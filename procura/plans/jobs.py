@@ -2,7 +2,7 @@
 
 ``root`` is a folder holding the register tables as ``<name>.parquet``
 (``contract_records``, ``fix_rules``, ``terms``, ``result_pages``,
-``reload_batches``, ``reviews``).  Every job reads whole tables and leaves
+``reload_batches``, ``reviews``, ``rule_proposals``).  Every job reads whole tables and leaves
 writing to the caller (or to the ``write_*`` helpers), except the streaming
 jobs, which run their stream to completion into the folder ``work`` and return the
 final table.  Called again with the same folder, they go on where they stopped; without
@@ -31,6 +31,7 @@ from procura.operators import (
     profiles,
     reports,
     reviews,
+    rule_conflicts as conflicts,
     rule_tables,
     sketches,
 )
@@ -146,6 +147,12 @@ def rule_match_report(spark: SparkSession, root: str) -> DataFrame:
     return corrections.rule_effects(_merged(spark, root), _rules(spark, root))
 
 
+def rule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rules of the rule file and proposals that share rows or undo each other."""
+    listed = conflicts.rule_list([("file", read_table(spark, root, "fix_rules"), "rule_id"), ("proposal", read_table(spark, root, "rule_proposals"), "proposal_id")])
+    return conflicts.rule_conflicts(_merged(spark, root), listed)
+
+
 def unreadable_dates_report(spark: SparkSession, root: str) -> DataFrame:
     return normalize.unreadable_dates(_records(spark, root))
 
