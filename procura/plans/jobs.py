@@ -35,11 +35,12 @@ from procura.operators import (
     rule_tables,
     sketches,
 )
-from procura.plans import cleaning, refresh
+from procura.plans import build, cleaning, refresh
 from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA, KEYED_SCHEMA, RELOAD_SCHEMA, RESULT_PAGES_SCHEMA
 from procura.session import configure, materialize, scratch_dir
 from procura.sources import pages as landing
 from procura.sources import reload
+from procura.sources.report_files import ReportFiles
 from procura.sources.tables import conform, read_table, table_path
 from procura.sources.versions import YearlyTable
 from procura.streaming import jobs as streams
@@ -281,6 +282,17 @@ def period_share_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.period_share_reports(_clean_once(spark, root), _terms(spark, root))
 
 
+def period_report_writer(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Write the share reports into ``work`` and compare what is read back with a direct run."""
+    clean, terms = _clean_once(spark, root), _terms(spark, root)
+    files = ReportFiles(spark, work or scratch_dir(spark, "reports"))
+    files.write(reports.period_share_reports(clean, terms), terms)
+    compared = reports.compare_reports(files.read(), reports.period_share_reports(clean, terms))
+    return files.manifest().join(compared, ["period", "metric"], "left").select(
+        "period", "metric", F.col("rows").alias("rows_written"), *(F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in (("rows_expected", "rows_direct"), ("mismatches", "mismatches")))
+    )
+
+
 def correction_impact_on_shares(spark: SparkSession, root: str) -> DataFrame:
     merged = _merged(spark, root)
     after = corrections.apply_corrections(merged, _rules(spark, root))
@@ -397,6 +409,12 @@ def land_result_pages(spark: SparkSession, root: str) -> DataFrame:
     return landing.land_pages(_pages(spark, root))
 
 
+def build_register(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The corrected register of the landed pages; a later run with the same ``work`` folder
+    goes on where it stopped and lands changed years only."""
+    return build.build_register(_pages(spark, root), _rules(spark, root), work or scratch_dir(spark, "build"))
+
+
 def audit_downloads(spark: SparkSession, root: str) -> DataFrame:
     return landing.audit_downloads(_pages(spark, root))
 

@@ -100,13 +100,3 @@ def replace_partition(spark: SparkSession, df: DataFrame, path: str, column: str
     finally:
         spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def write_partitioned(df: DataFrame, path: str, columns: Iterable[str]) -> None:
-    """Write a report dataset partitioned by ``columns``, replacing the partitions written."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
-        .parquet(path)
-    )

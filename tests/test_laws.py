@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from procura.operators import classifier, reports
 from procura.plans import cleaning
+from procura.sources.report_files import ReportFiles
 from procura.sources.tables import read_table
 
 
@@ -28,11 +29,11 @@ def test_cleaning_keeps_row_count_without_drops(spark, small_root):
 
 def test_period_reports_round_trip(spark, small_root):
     clean = cleaning.clean_contracts(cleaning.load_records(spark, small_root), cleaning.load_rules(spark, small_root))
-    rep = reports.period_share_reports(clean, read_table(spark, small_root, "terms"))
-    out = os.path.join(tempfile.mkdtemp(prefix="reports-"), "shares")
-    reports.write_period_reports(rep, out)
-    back = spark.read.parquet(out).select(*rep.columns)
-    assert _rows(back) == _rows(rep)
+    terms = read_table(spark, small_root, "terms")
+    rep = reports.period_share_reports(clean, terms)
+    files = ReportFiles(spark, os.path.join(tempfile.mkdtemp(prefix="reports-"), "shares"))
+    files.write(rep, terms)
+    assert _rows(files.read()) == _rows(rep)
 
 
 def test_classifier_separates_thousandfold_amounts(spark):
