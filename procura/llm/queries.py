@@ -93,9 +93,13 @@ def token_counts_by_document(spark: SparkSession, root: str, tokenizers: str | N
     return counted.select("doc_id", "found.*")
 
 
+def usual_words() -> secrets.Dictionary:
+    return secrets.Dictionary.from_tokenizer(tokenizer_file("word_bpe_49k.json").read_text("utf-8"))
+
+
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """The secrets in each document, by kind and as a list of spans."""
-    found = read(spark, root, "documents").select("doc_id", secrets.secrets(F.col("text")).alias("found"))
+    found = read(spark, root, "documents").select("doc_id", secrets.secrets(F.col("text"), usual_words()).alias("found"))
 
     def of(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")

@@ -5,7 +5,8 @@ Three kinds have a fixed form: ``assign`` (a value assigned to a name such as
 The fourth, ``guess``, is a value in the context of a credential whatever its
 form, if it would take long to guess: ``guess_cost`` splits it into words, dates,
 repeats, keyboard walks and single characters so that trying such a split costs
-least.  Placeholders such as ``changeme`` or ``xxxxxxxx`` are cheap and so left out.
+least.  Placeholders such as ``changeme`` or ``xxxxxxxx`` are cheap and so left out; with a
+``Dictionary`` of usual words, so is prose such as ``token: expired``.
 
 A null or empty text has no secrets.  Spans count code points, from 0, and exclude
 their end.
@@ -13,8 +14,9 @@ their end.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import log10
 
 import pyarrow as pa
@@ -48,8 +50,6 @@ summer winter spring autumn hello world qwerty iloveyou trustno server system se
 database access api auth client code data my the this that is not none null true false
 string number hidden required optional
 """.split()
-RANKS = {word: log10(rank + 2) for rank, word in enumerate(WORDS)}
-LONGEST_WORD = max(map(len, WORDS))
 #: Keys and characters that follow one another.
 ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in ROWS for way in (row, row[::-1]) for pair in zip(way, way[1:])}
@@ -59,7 +59,33 @@ DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|
 PART = 1.0
 
 
-def guess_cost(value: str) -> float:
+class Dictionary:
+    """What it takes to guess a word: the decimal logarithm of its place in a list.
+
+    ``WORDS`` come first, then ``more``, most usual first.  Of these only words of five letters
+    and more count, as random values contain many shorter ones.
+    """
+
+    def __init__(self, more: Iterable[str] = ()):
+        listed = dict.fromkeys([*WORDS, *(w for w in map(str.lower, more) if len(w) >= 5 and w.isalpha())])
+        self.costs = {word: log10(place + 2) for place, word in enumerate(listed)}
+        self.longest = max(map(len, listed))
+
+    @classmethod
+    def from_tokenizer(cls, text: str) -> Dictionary:
+        """The whole words of a tokenizer file whose pieces mark the ends of words.
+
+        Its pieces stand in the order in which they were merged, most frequent first.
+        """
+        model = json.loads(text)["model"]
+        end = model["end_of_word_suffix"]
+        return cls(piece.removesuffix(end) for piece in sorted(model["vocab"], key=model["vocab"].get) if piece.endswith(end))
+
+
+FEW_WORDS = Dictionary()
+
+
+def guess_cost(value: str, words: Dictionary = FEW_WORDS) -> float:
     """The decimal logarithm of the guesses that the value's cheapest split takes."""
     lower, n = value.lower(), len(value)
     if len(lower) != n:
@@ -84,8 +110,8 @@ def guess_cost(value: str) -> float:
         options = [brute[end]]
         if c in "-_. ":  # between words
             options.append(best[end - 1] + PART + log10(4))
-        for start in range(max(0, end - LONGEST_WORD), end - 1):
-            if (rank := RANKS.get(lower[start:end])) is not None:
+        for start in range(max(0, end - words.longest), end - 1):
+            if (rank := words.costs.get(lower[start:end])) is not None:
                 options.append(best[start] + PART + rank + (lower[start:end] != value[start:end]))
         options += [best[start] + PART + log10(36_500 if end - start > 4 else 200) for start in dates.pop(end, ())]
         if end - same >= 3:
@@ -96,7 +122,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, least: float = 10.0) -> list[tuple[str, int, int, float | None]]:
+def find_secrets(text: str | None, words: Dictionary = FEW_WORDS, least: float = 10.0) -> list[tuple[str, int, int, float | None]]:
     """``(kind, start, end, cost)`` by start and then kind; only ``guess`` has a cost,
     of ``least`` or more.  Spans of one kind don't overlap."""
     if not text:
@@ -108,22 +134,22 @@ def find_secrets(text: str | None, least: float = 10.0) -> list[tuple[str, int,
         found += [("access", *m.span(), None) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), None) for m in HEX.finditer(text)]
     if any(name in lower for name in CONTEXT_NAMES):
-        costs = ((m.span(1), guess_cost(m[1])) for m in CONTEXT.finditer(text))
+        costs = ((m.span(1), guess_cost(m[1], words)) for m in CONTEXT.finditer(text))
         found += [("guess", *span, cost) for span, cost in costs if cost >= least]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def mask_secrets(text: str | None, mask: str = "[SECRET]") -> str | None:
+def mask_secrets(text: str | None, words: Dictionary = FEW_WORDS, mask: str = "[SECRET]") -> str | None:
     """The text with ``mask`` for every span, or for spans that overlap together."""
     kept, at = [], 0
-    for _, start, end, _ in find_secrets(text):
+    for _, start, end, _ in find_secrets(text, words):
         if start >= at:
             kept += [text[at:start], mask]
         at = max(at, end)
     return "".join([*kept, text[at:]]) if kept else text
 
 
-def secrets(text: Column) -> Column:
+def secrets(text: Column, words: Dictionary = FEW_WORDS) -> Column:
     """The spans of a text column, as an array of structs."""
 
     @F.arrow_udf(SPANS)
@@ -131,17 +157,17 @@ def secrets(text: Column) -> Column:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("cost", pa.float64())]))
         names = ("kind", "start", "end", "cost")
         for texts in batches:
-            yield pa.array([[dict(zip(names, s)) for s in find_secrets(t)] for part in slices(texts) for t in part], kind)
+            yield pa.array([[dict(zip(names, s)) for s in find_secrets(t, words)] for part in slices(texts) for t in part], kind)
 
     return find(text)
 
 
-def masked(text: Column) -> Column:
+def masked(text: Column, words: Dictionary = FEW_WORDS) -> Column:
     """A text column with its secrets masked."""
 
     @F.arrow_udf("string")
     def mask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([mask_secrets(t) for part in slices(texts) for t in part], pa.string())
+            yield pa.array([mask_secrets(t, words) for part in slices(texts) for t in part], pa.string())
 
     return mask(text)
