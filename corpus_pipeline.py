@@ -33,7 +33,7 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets in the texts."""
-    masked = docs.withColumn("text", secrets.masked(F.col("text")))
+    masked = docs.withColumn("text", secrets.masked(F.col("text"), queries.usual_words()))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
