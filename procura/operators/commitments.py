@@ -1,7 +1,9 @@
-"""Contracts in force month by month."""
+"""How long contracts bind an agency: contracts in force by month, and unbroken engagements."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,26 +12,26 @@ from procura.functions.dates import iso_date
 MONEY = "decimal(28,4)"
 
 
-def contract_spans(rows: DataFrame) -> DataFrame:
-    """``(EntityId, ContractId, start, end, value)`` of each agency's contracts.
+def contract_spans(rows: DataFrame, by: Sequence[str] = ("EntityId",)) -> DataFrame:
+    """``(*by, ContractId, start, end, value)`` of the contracts, by default of each agency.
 
     A contract lasts from its earliest start to its latest end, or to its cancellation if that
     comes first.  Contracts without a start or an end, or with an end before the start, are left out.
     """
     dated = rows.where(F.col("ContractId").isNotNull()).select(
-        "EntityId",
+        *by,
         "ContractId",
         *(iso_date(F.col(c)).alias(c) for c in ("EffectiveDateFrom", "EffectiveDateTo", "CancellationDate")),
         F.coalesce(F.col("AmountToPay").try_cast(MONEY), F.lit(0)).alias("amount"),
     )
-    whole = dated.groupBy("EntityId", "ContractId").agg(
+    whole = dated.groupBy(*by, "ContractId").agg(
         F.min("EffectiveDateFrom").alias("start"),
         F.max("EffectiveDateTo").alias("until"),
         F.min("CancellationDate").alias("cancelled"),
         F.sum("amount").alias("value"),
     )
     end = F.when(F.col("until").isNotNull(), F.least("until", "cancelled")).alias("end")
-    return whole.select("EntityId", "ContractId", "start", end, "value").where(F.col("start") <= F.col("end"))
+    return whole.select(*by, "ContractId", "start", end, "value").where(F.col("start") <= F.col("end"))
 
 
 def contracts_in_force(rows: DataFrame) -> DataFrame:
@@ -58,3 +60,23 @@ def contracts_in_force(rows: DataFrame) -> DataFrame:
     ).where("contracts > 0")
     months = F.explode(F.sequence("month", F.add_months("next", -1), F.expr("interval 1 month")))
     return running.select("EntityId", months.alias("month"), "contracts", F.col("amount").cast("double").alias("amount"))
+
+
+def contractor_engagements(rows: DataFrame) -> DataFrame:
+    """The unbroken spans that successive contracts of one agency and contractor cover.
+
+    Contracts belong together if they share a day or one starts on the day after the other ends.
+    Contracts that start on one day are put together first, so an agency and contractor have at
+    most one row for each day to bring in order, however many contracts they have.
+    """
+    by = ("EntityId", "normalized_Contractors")
+    days = contract_spans(rows.where("normalized_Contractors != ''"), by).groupBy(*by, "start").agg(
+        F.max("end").alias("end"), F.count(F.lit(1)).alias("contracts"), F.sum("value").alias("value")
+    )
+    order = Window.partitionBy(*by).orderBy("start")
+    covered = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > F.date_add(covered, 1), F.lit(True))
+    numbered = days.withColumn("begins", begins.cast("int")).withColumn("engagement", F.sum("begins").over(order))
+    return numbered.groupBy(*by, "engagement").agg(
+        F.min("start").alias("date_from"), F.max("end").alias("date_to"), F.sum("contracts").alias("contracts"), F.sum("value").cast("double").alias("amount")
+    ).drop("engagement")

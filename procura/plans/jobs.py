@@ -338,6 +338,14 @@ def contracts_spanning_terms(spark: SparkSession, root: str) -> DataFrame:
     return periods.contracts_spanning_terms(_clean_once(spark, root), _terms(spark, root))
 
 
+def contractor_engagements(spark: SparkSession, root: str) -> DataFrame:
+    return commitments.contractor_engagements(_clean(spark, root))
+
+
+def spending_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.spending_breakdown(_clean(spark, root), _terms(spark, root))
+
+
 def contracts_in_force(spark: SparkSession, root: str) -> DataFrame:
     return commitments.contracts_in_force(_clean(spark, root))
 
