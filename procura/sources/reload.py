@@ -13,10 +13,9 @@ be applied in a single pass:
   date.
 
 So every row only needs ``next_cover``: the first batch after its source whose
-window holds its grant date.  The batch windows are one row per batch (a small
-table that grows by one row a day); they are attached to every row as one
-array through a scalar subquery and searched with a higher-order function, so
-register rows are never shuffled or joined against the windows.
+window holds its grant date.  That depends on the date and the source alone, so it
+is worked out once for every day that a batch's window holds (at most a year's days
+for each batch) and joined to the rows, whose grant date is read once.
 
 The same ``next_cover`` gives the per-batch change log (the rows a batch
 replaced are those whose ``next_cover`` is that batch) and each contract's
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 
 from procura.functions.dates import ddmm_date, register_date
 from procura.functions.money import exact_sum
-from procura.schema import CONTRACT_COLUMNS, RECORD_COLUMNS
+from procura.schema import CONTRACT_COLUMNS
 from procura.sources.versions import YearlyTable
 
 
@@ -55,41 +54,28 @@ def batch_windows(batches: DataFrame) -> DataFrame:
     )
 
 
-def _windows_array(batches: DataFrame) -> Column:
-    w = batch_windows(batches)
-    return w.select(
-        F.coalesce(
-            F.collect_list(F.struct("batch_id", "w_from", "w_to")),
-            F.array().cast("array<struct<batch_id:bigint,w_from:date,w_to:date>>"),
-        )
-    ).scalar()
-
+def next_covers(batches: DataFrame) -> DataFrame:
+    """``(grant_date, source, next_cover)`` for every day in a batch's window.
 
-def _grant(c: str = "DateOfGrant") -> Column:
-    return register_date(F.col(c))
+    ``source`` is a batch whose window holds the day, or 0 for the starting state, and
+    ``next_cover`` the next batch whose window holds it, if any.
+    """
+    windows = batch_windows(batches).where(F.col("w_from") <= F.col("w_to"))
+    held = windows.select(F.explode(F.sequence("w_from", "w_to")).alias("grant_date"), F.col("batch_id").alias("source"))
+    start = held.select("grant_date", F.lit(0).cast("bigint").alias("source"))
+    following = F.lead("source").over(Window.partitionBy("grant_date").orderBy("source"))
+    return held.unionByName(start).distinct().withColumn("next_cover", following)
 
 
 def candidate_rows(current: DataFrame, batches: DataFrame) -> DataFrame:
     """Rows that can be in the table at some moment, with their source batch
     (0 for the starting state) and ``next_cover``."""
-    start = current.select(*CONTRACT_COLUMNS).withColumn("source", F.lit(0).cast("bigint"))
-    windows = batch_windows(batches).select("batch_id", "w_from", "w_to")
-    returned = (
-        batches.select("batch_id", *RECORD_COLUMNS, "year")
-        .distinct()
-        .join(F.broadcast(windows), on="batch_id", how="inner")
-        .where(_grant().between(F.col("w_from"), F.col("w_to")))
-        .select(*CONTRACT_COLUMNS, F.col("batch_id").alias("source"))
-    )
-    # The windows are bound to a column first: a subquery cannot sit inside a lambda.
-    rows = start.unionByName(returned).withColumn("grant_date", _grant()).withColumn(
-        "__windows", _windows_array(batches)
-    )
-    g, s = F.col("grant_date"), F.col("source")
-    covering = F.filter(F.col("__windows"), lambda w: (w["batch_id"] > s) & (g >= w["w_from"]) & (g <= w["w_to"]))
-    return rows.withColumn("next_cover", F.array_min(F.transform(covering, lambda w: w["batch_id"]))).drop(
-        "__windows"
-    )
+    grant = register_date(F.col("DateOfGrant")).alias("grant_date")
+    start = current.select(*CONTRACT_COLUMNS, F.lit(0).cast("bigint").alias("source"), grant)
+    returned = batches.select(*CONTRACT_COLUMNS, F.col("batch_id").alias("source")).distinct().select("*", grant)
+    covers = next_covers(batches)
+    # A batch's rows outside its own window find no day there and are left out.
+    return start.join(covers, ["grant_date", "source"], "left").unionByName(returned.join(covers, ["grant_date", "source"]))
 
 
 def apply_batches(current: DataFrame, batches: DataFrame) -> DataFrame:

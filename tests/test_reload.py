@@ -69,3 +69,16 @@ def test_closed_form_matches_batch_by_batch(spark):
     assert versions.where(F.col("valid_to_batch").isNull()).select("ContractId").distinct().count() == len(
         {r[0] for r in got}
     )
+
+
+def test_next_cover_of_a_day(spark):
+    # Made-up windows for the test; the second one covers nothing, as it ends before it begins.
+    windows = [(1, "01/03", "03/03"), (2, "05/03", "04/03"), (3, "02/03", "02/03"), (4, "02/03", "04/03")]
+    batches = spark.createDataFrame([(b, None, 2026, f, t, *[None] * 12) for b, f, t in windows], RELOAD_SCHEMA)
+    found = {(r.grant_date.day, r.source): r.next_cover for r in reload.next_covers(batches).collect()}
+    assert found == {
+        (1, 0): 1, (1, 1): None,
+        (2, 0): 1, (2, 1): 3, (2, 3): 4, (2, 4): None,
+        (3, 0): 1, (3, 1): 4, (3, 4): None,
+        (4, 0): 4, (4, 4): None,
+    }
