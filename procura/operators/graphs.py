@@ -52,12 +52,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select(F.explode(F.array("u", "v")).alias("node"), F.col("v").alias("label")).distinct()
 
 
-def _substitution_hubs(keys: DataFrame) -> DataFrame:
+def _without(position: Column) -> Column:
+    """The key without the character at a position from 1; the whole key for 0."""
+    return F.when(position == 0, F.col("key")).otherwise(
+        F.concat(F.substring("key", F.lit(1), position - 1), F.substring("key", position + 1, F.length("key")))
+    )
+
+
+def _near_others(keys: DataFrame) -> DataFrame:
+    """Keys and positions whose deletion another key shares, or is.
+
+    Most deletions are one key's alone and link nothing.  They are told by hashes, so that
+    only those left are written out as text; a chance collision merely leaves one more.
+    """
+    places = F.sequence(F.lit(0), F.length("key"))
+    marks = F.array_distinct(F.transform(places, lambda i: F.xxhash64(_without(i))))
+    shared = keys.select(F.explode(marks).alias("mark")).groupBy("mark").agg(F.count("*").alias("keys")).where("keys > 1")
+    each = keys.select("key", F.explode(places).alias("i")).select("key", "i", F.xxhash64(_without(F.col("i"))).alias("mark"))
+    return each.where("i > 0").join(shared, "mark", "left_semi").select("key", "i")
+
+
+def _substitution_hubs(places: DataFrame) -> DataFrame:
     """Edges from each key to the hubs of its one-position deletions."""
-    pos = F.explode(F.sequence(F.lit(1), F.length("key")))
-    per = keys.select("key", pos.alias("i"))
-    deleted = F.concat(F.substring("key", 1, F.col("i") - 1), F.expr("substring(key, i + 1)"))
-    return per.select(
+    deleted = _without(F.col("i"))
+    return places.select(
         F.col("key").alias("src"),
         F.concat(F.lit(HUB), F.col("i").cast("string"), F.lit("|"), deleted).alias("dst"),
         deleted.alias("deleted"),
@@ -65,13 +83,13 @@ def _substitution_hubs(keys: DataFrame) -> DataFrame:
 
 
 def one_edit_edges(keys: DataFrame) -> DataFrame:
-    """Edges linking keys one insertion, deletion or substitution apart.
+    """Edges linking distinct keys one insertion, deletion or substitution apart.
 
     Substitutions go through hubs (deleted string, position); an insertion or
     deletion links a key directly to the key equal to one of its deletions, at
     most one edge per key and position.
     """
-    subs = _substitution_hubs(keys)
+    subs = _substitution_hubs(materialize(_near_others(keys)))
     indel = subs.join(keys.select(F.col("key").alias("deleted")), on="deleted", how="inner").select(
         "src", F.col("deleted").alias("dst")
     )
@@ -85,7 +103,7 @@ def _nonempty(c: Column) -> Column:
 def name_variant_clusters(df: DataFrame, min_length: int = 8) -> DataFrame:
     """Contractor keys one edit apart, clustered transitively."""
     key = F.col("normalized_Contractors")
-    rows = df.where(_nonempty(key)).groupBy(key.alias("key")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    rows = materialize(df.where(_nonempty(key)).groupBy(key.alias("key")).agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
     keys = rows.where(F.length("key") >= min_length).select("key")
     labels = connected_components(one_edit_edges(keys))
     members = labels.where(~F.col("node").startswith(HUB)).select(F.col("node").alias("name_key"), F.col("label").alias("cluster_id"))

@@ -45,6 +45,11 @@ def test_one_edit_clusters_match_brute_force(spark):
     assert all(v[2] == 2 for v in got.values())
 
 
+def test_keys_far_from_all_others_add_no_edges(spark):
+    keys = spark.createDataFrame([("abcdefgh",), ("abcdefgx",), ("aabbccddee",), ("qrstuvwxyz",)], "key string")
+    assert {r.src for r in graphs.one_edit_edges(keys).collect()} == {"abcdefgh", "abcdefgx"}
+
+
 def test_co_contractor_components(spark):
     rows = [
         (1, "A Corp; B Inc"),
