@@ -28,7 +28,7 @@ from procura.functions.keys import name_key
 from procura.functions.money import exact_sum
 from procura.operators.anomalies import MIN_AMOUNT, MIN_OBS, SCALE, THRESHOLD, _score, _stats
 from procura.schema import CONTRACT_COLUMNS, CONTRACT_SCHEMA
-from procura.session import exists
+from procura.session import exists, materialize, settle
 from procura.sources import pages as landing
 from procura.sources.reload import reload_year
 from procura.sources.versions import YearlyTable
@@ -237,18 +237,23 @@ def anomaly_alert_stream(
     rows_path = os.path.join(out_root, "rows")
     alerts_path = os.path.join(out_root, "alerts")
     touched_path = os.path.join(out_root, "touched")
+    touched_schema = _with_epoch(T.StructType([_COUNTED_SCHEMA["contractor"]]))
 
     def fn(batch: DataFrame, epoch_id: int) -> None:
         _write_epoch(batch, rows_path, epoch_id)
-        touched = batch.select("contractor").distinct()
-        _write_epoch(touched, touched_path, epoch_id)
         every = _read(spark, rows_path, _COUNTED_SCHEMA).where(F.col(EPOCH) <= F.lit(int(epoch_id)))
-        mine = every.join(touched, on="contractor", how="left_semi").drop(EPOCH)
-        stats = _stats(mine, min_obs, scale)
-        _write_epoch(_score(mine, stats, threshold), alerts_path, epoch_id)
+        # What was written is read back, since the batch would parse its rows each time.
+        _write_epoch(every.where(F.col(EPOCH) == F.lit(int(epoch_id))).select("contractor").distinct(), touched_path, epoch_id)
+        touched = _read(spark, touched_path, touched_schema).where(F.col(EPOCH) == F.lit(int(epoch_id))).drop(EPOCH)
+
+        def alerts() -> DataFrame:
+            mine = materialize(every.join(touched, on="contractor", how="left_semi").drop(EPOCH))
+            return _score(mine, _stats(mine, min_obs, scale), threshold)
+
+        _write_epoch(settle(alerts), alerts_path, epoch_id)
 
     _run(counted_stream.writeStream, checkpoint, fn)
-    touched = _read(spark, touched_path, _with_epoch(T.StructType([_COUNTED_SCHEMA["contractor"]])))
+    touched = _read(spark, touched_path, touched_schema)
     newest = touched.groupBy("contractor").agg(F.max(EPOCH).alias(EPOCH))
     alerts = _read(spark, alerts_path, _with_epoch(_ALERT_SCHEMA))
     return alerts.join(newest, on=["contractor", EPOCH], how="inner").drop(EPOCH)

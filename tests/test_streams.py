@@ -121,6 +121,26 @@ def test_alerts_equal_the_batch_check(spark, small_root):
     assert _rows(jobs.stream_anomaly_alerts(spark, root).select(expected.columns)) == _rows(expected)
 
 
+def _epochs(work):
+    return len([n for n in os.listdir(os.path.join(work, "_checkpoint", "commits")) if n.isdigit()])
+
+
+def test_alerts_are_worked_out_once_for_files_that_arrive_together(spark):
+    root, work = tempfile.mkdtemp(prefix="alerts-"), tempfile.mkdtemp(prefix="work-")
+    # Made-up amounts for the test: only the last contract is far from the others.
+    rows = spark.createDataFrame([(i, "A", 20000.0 + i) for i in range(9)] + [(9, "A", 9e6)], "ContractId long, Contractors string, AmountToPay double")
+    _table_of_files(spark, root, "contract_records", [conform(rows.where(f"ContractId % 3 = {k}"), CONTRACT_SCHEMA) for k in range(3)])
+    assert [r.contract_id for r in jobs.stream_anomaly_alerts(spark, root, work).collect()] == ["9"]
+    assert _epochs(work) == 1
+    # Among more amounts of its size, the contract stands out no more.
+    more = spark.createDataFrame([(i, "A", 9e6 + i * 1e5) for i in range(10, 20)], rows.schema)
+    _table_of_files(spark, root, "contract_records", [conform(more, CONTRACT_SCHEMA)])
+    found = jobs.stream_anomaly_alerts(spark, root, work)
+    assert "9" not in {r.contract_id for r in found.collect()}
+    assert _rows(found.select(*jobs.contractor_anomaly_check(spark, root).columns)) == _rows(jobs.contractor_anomaly_check(spark, root))
+    assert _epochs(work) == 2
+
+
 def test_no_python_udfs_in_cleaning(spark, small_root):
     plan = jobs.clean_contracts(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
