@@ -8,7 +8,7 @@ checkpoint (offsets and state) every input row counts once across restarts.
 Readers take the newest epoch per key, or all epochs for appended rows.
 
 * ``land_pages_stream``    - landing of result pages as they arrive.
-* ``entity_spend_stream``  - running per-agency totals (Spark state store).
+* ``entity_spend_stream``  - running per-agency totals.
 * ``landing_volume_stream``- hourly landing volume (Spark state store).
 * ``reload_stream``        - reload batches applied as they arrive.
 * ``anomaly_alert_stream`` - anomaly alerts kept current as contractors' rows arrive.
@@ -132,25 +132,25 @@ def landed_records(spark: SparkSession, records: str) -> DataFrame:
 def entity_spend_stream(spark: SparkSession, source: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Per agency: rows, distinct contracts, amount and largest amount, over a stream.
 
-    The stream keeps one state entry per (agency, contract) in Spark's state
-    store; each epoch writes the entries it updated.  The final per-agency
-    figures aggregate the newest entry of every pair.
+    Each epoch writes the totals of the (agency, contract) pairs among its own rows; the
+    final figures add those of all epochs.  An epoch thus costs as much as its rows, however
+    many contracts came before.
     """
-    pairs = source.groupBy("EntityId", "ContractId").agg(
-        F.count(F.lit(1)).alias("rows"),
-        exact_sum(F.coalesce(F.col("AmountToPay"), F.lit(0.0))).alias("amount"),
-        F.max("AmountToPay").alias("max_amount"),
-    )
     path = os.path.join(out_root, "pairs")
+    schema = "EntityId bigint, ContractId bigint, rows bigint, amount double, max_amount double"
 
     def fn(batch: DataFrame, epoch_id: int) -> None:
-        _write_epoch(batch, path, epoch_id)
+        pairs = batch.groupBy("EntityId", "ContractId").agg(
+            F.count(F.lit(1)).alias("rows"),
+            exact_sum(F.coalesce(F.col("AmountToPay"), F.lit(0.0))).alias("amount"),
+            F.max("AmountToPay").alias("max_amount"),
+        )
+        _write_epoch(pairs, path, epoch_id)
 
-    _run(pairs.writeStream.outputMode("update"), checkpoint, fn)
-    latest = _latest(spark, path, pairs.schema, ["EntityId", "ContractId"])
-    return latest.groupBy("EntityId").agg(
+    _run(source.writeStream, checkpoint, fn)
+    return _read(spark, path, T.StructType.fromDDL(schema)).groupBy("EntityId").agg(
         F.sum("rows").cast("bigint").alias("rows"),
-        F.count("ContractId").cast("bigint").alias("contracts"),
+        F.count_distinct("ContractId").cast("bigint").alias("contracts"),
         exact_sum("amount").alias("amount"),
         F.max("max_amount").alias("max_amount"),
     )

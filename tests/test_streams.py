@@ -141,6 +141,20 @@ def test_alerts_are_worked_out_once_for_files_that_arrive_together(spark):
     assert _epochs(work) == 2
 
 
+def test_agency_totals_go_on_with_new_files(spark):
+    root, work = tempfile.mkdtemp(prefix="spend-"), tempfile.mkdtemp(prefix="work-")
+    schema = "EntityId long, ContractId long, AmountToPay double"
+    files = [[(1, 1, 5.0), (1, None, 2.5), (2, 1, None)], [(1, 1, 7.0)], [(1, 1, 1.0), (1, 3, None), (2, 1, -4.0)]]
+    first, second, third = (conform(spark.createDataFrame(f, schema), CONTRACT_SCHEMA) for f in files)
+    _table_of_files(spark, root, "contract_records", [first, second])
+    assert _rows(jobs.stream_entity_spend(spark, root, work)) == [(1, 3, 1, 14.5, 7.0), (2, 1, 1, 0.0, None)]
+    _table_of_files(spark, root, "contract_records", [third])
+    assert _rows(jobs.stream_entity_spend(spark, root, work)) == [(1, 5, 2, 15.5, 7.0), (2, 2, 1, -4.0, -4.0)]
+    # An epoch keeps the totals of its own rows only; contracts of earlier ones aren't carried along.
+    pairs = spark.read.parquet(os.path.join(work, "pairs"))
+    assert {r.epoch: r.n for r in pairs.groupBy("epoch").agg(F.sum("rows").alias("n")).collect()} == {0: 4, 1: 3}
+
+
 def test_no_python_udfs_in_cleaning(spark, small_root):
     plan = jobs.clean_contracts(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
