@@ -82,3 +82,44 @@ def test_next_cover_of_a_day(spark):
         (3, 0): 1, (3, 1): 4, (3, 4): None,
         (4, 0): 4, (4, 4): None,
     }
+
+
+def _reloads(spark):
+    """Made-up register rows and reloads for the test, and the year's rows after each batch."""
+    rng = random.Random(7)
+    start = [_record(c, rng.randint(90, 200), float(rng.randint(1, 2))) + (2026,) for c in range(30)]
+    batches = []
+    for bid in range(1, 7):
+        day = 100 + 5 * bid
+        window = [(dt.date(2026, 1, 1) + dt.timedelta(days=d)).strftime("%d/%m") for d in (day, day + 60)]
+        for c in rng.sample(range(45), 20):
+            batches.append((bid, dt.datetime(2026, 5, bid), 2026, *window) + _record(c, rng.randint(day - 3, 200), float(rng.randint(1, 2))))
+    states = [_brute(start, [b for b in batches if b[0] <= bid]) for bid in range(7)]
+    return spark.createDataFrame(start, CONTRACT_SCHEMA), spark.createDataFrame(batches, RELOAD_SCHEMA), batches, states
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _by_contract(rows):
+    found = {}
+    for r in rows:
+        found.setdefault(r[0], set()).add(r)
+    return found
+
+
+def test_change_log_equals_a_comparison_batch_by_batch(spark):
+    current, b, batches, states = _reloads(spark)
+    expected = {}
+    for bid in range(1, 7):
+        lo, hi = next((dt.datetime.strptime(f"{f}/2026", "%d/%m/%Y").date() for f in x[3:5]) for x in batches if x[0] == bid)
+        inside = [r for r in (_by_contract(r for r in s if lo <= dt.datetime.fromtimestamp(int(r[3][6:-2]) / 1000, dt.timezone.utc).date() <= hi) for s in states[bid - 1 : bid + 1])]
+        before, after = inside
+        both = before.keys() & after.keys()
+        changed = sum(before[c] != after[c] for c in both)
+        expected[bid] = (len(after.keys() - before), len(before.keys() - after), changed, len(both) - changed)
+    log = reload.reload_change_log(current, b)
+    assert {r.batch_id: (r.added, r.removed, r.changed, r.unchanged) for r in log.collect()} == expected
+    # No row searches the list of batches.
+    assert "lambda" not in _plan(log)
