@@ -123,3 +123,20 @@ def test_change_log_equals_a_comparison_batch_by_batch(spark):
     assert {r.batch_id: (r.added, r.removed, r.changed, r.unchanged) for r in log.collect()} == expected
     # No row searches the list of batches.
     assert "lambda" not in _plan(log)
+
+
+def test_versions_equal_the_states_after_each_batch(spark):
+    current, b, _, states = _reloads(spark)
+    expected, held = set(), [_by_contract(s) for s in states]
+    for c in {c for s in held for c in s}:
+        runs = []
+        for moment, state in enumerate(s.get(c) for s in held):
+            if not runs or runs[-1][1] != state:
+                runs.append((moment, state))
+        ends = [moment for moment, _ in runs[1:]] + [None]
+        full = [(moment, end, len(state), sum(r[6] for r in state)) for (moment, state), end in zip(runs, ends) if state]
+        expected |= {(c, i, *x) for i, x in enumerate(full, 1)}
+    versions = reload.contract_versions(current, b)
+    assert {tuple(r) for r in versions.collect()} == expected
+    # No row searches the list of batches.
+    assert "lambda" not in _plan(versions)
