@@ -1,5 +1,6 @@
 import pytest
 
+from procura.plans import jobs
 from procura.operators import reports
 
 ROWS = [
@@ -54,3 +55,11 @@ def test_period_reports_equal_single_reports(spark, clean):
         b = sorted(tuple(r) for r in single.collect())
         assert a == b
     assert allr.where("period = 't1'").count() == 0
+
+
+def test_reports_read_the_same_rows_without_other_columns(spark, small_root):
+    columns = jobs.SPENDING_COLUMNS
+    narrow, whole = jobs._clean(spark, small_root, columns), jobs._clean(spark, small_root)
+    assert sorted(map(repr, narrow.collect())) == sorted(map(repr, whole.select(*columns).collect()))
+    # Dates that no report on spending reads aren't carried along.
+    assert "EffectiveDateTo" not in jobs._merged(spark, small_root, columns).columns
