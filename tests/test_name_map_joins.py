@@ -1,6 +1,7 @@
 """Merging names and the jobs that read merged rows several times."""
 
 from procura.operators import names
+from procura.plans import jobs
 
 
 def _plan(df):
@@ -13,3 +14,8 @@ def test_small_name_maps_leave_the_rows_where_they_are(spark):
     merged = names.merge_names(df, ["Contractors"])
     assert "Exchange hashpartitioning" not in _plan(merged)
     assert sorted(merged.collect(), key=str) == sorted([(2020, "Acme", "acme")] * 3 + [(2021, "ACME", "acme"), (2021, None, "")], key=str)
+
+
+def test_impact_of_corrections_merges_names_once(spark, small_root):
+    plan = jobs.correction_impact_on_shares(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "__m_canonical" not in plan
