@@ -14,9 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from procura.operators.corrections import Rule, ordered
-from procura.plans.cleaning import clean_contracts, spread
+from procura.operators.corrections import Rule, apply_corrections, ordered
+from procura.operators.names import merge_names
+from procura.plans.cleaning import keyed_rows, spread
 from procura.schema import CONTRACT_SCHEMA, KEYED_SCHEMA
+from procura.session import materialize
 from procura.sources.reload import reload_year
 from procura.sources.versions import YearlyTable
 
@@ -28,7 +30,9 @@ def clean_changed_years(raw: YearlyTable, clean: YearlyTable, rules: Sequence[Ru
     known = clean.notes.get("source", {})
     stale = sorted(int(y) for y in source.keys() | known.keys() if source.get(y) != known.get(y))
     if stale:
-        clean.publish(clean_contracts(spread(raw.read(stale)), rules), stale, source=source)
+        # Merging reads the rows twice, to count spellings and to rewrite them.
+        keyed = materialize(keyed_rows(spread(raw.read(stale))))
+        clean.publish(apply_corrections(merge_names(keyed), rules), stale, source=source)
     return stale
 
 
