@@ -1,19 +1,18 @@
 """Finds phrases whose words belong together, by language, with stripes.
 
-A stripe belongs to a phrase of one to three words and counts the words that follow it; one
-more element counts where none of interest does.  Merged element by element over all texts,
-stripes hold all that is needed:
-
-* an element is the frequency of the phrase with its next word,
-* a stripe's sum is the frequency of its phrase,
-* the largest element, and the largest among stripes of phrases with one word before, tell
-  whether a longer phrase stands for this one.
+A stripe belongs to a phrase of up to three words and counts the words that follow it: an
+element is the frequency of the phrase with its next word.  The stripe of no words counts
+single words.
 
 Only phrases with ``LEAST`` occurrences or more matter, and every part of such a phrase has as
-many.  So phrases of two words are counted first, by hashes; of three, only those whose parts
-were frequent; then of four.  Stripes take up the phrases found, with their words.  What is
-frequent is passed on as a bitmap of fixed size: a bit set by chance adds a rare phrase to the
-stripes, whose exact counts then leave it out.
+many.  So phrases of two words are counted first; of three, only those whose parts were
+frequent; then of four.  What is frequent is passed on as a bitmap of fixed size: a bit set by
+chance adds a rare phrase to the stripes, whose exact counts then leave it out.
+
+Words and phrases are 64-bit hashes until the best phrases are known; only their words are then
+looked up in the texts.  A phrase's hash follows from that of the phrase before its last word
+and that word, so the stripes tell which words a frequent phrase has.  Counts travel as arrays,
+one for each part of the range of hashes, which takes a fraction of the space of single rows.
 
 Words are runs of other characters than space and tab, in lower case (A-Z only); phrases don't
 cross ``.,;:!?`` and line breaks.  Null texts have no words; a null language is ``und``.
@@ -21,8 +20,9 @@ cross ``.,;:!?`` and line breaks.  Null texts have no words; a null language is
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,10 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 CUTS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 APART = CUTS | np.isin(np.arange(256), list(b" \t"))
-FACTORS = powers(MULTIPLIER, LONGEST + 1)[1:]
+#: Hashes are dealt by their first bits; those of stripes by fewer, as each length has its own parts.
+PART_BITS, STRIPE_BITS = 10, 8
+#: So many phrases are ranked within each of a language's groups before its best ones are.
+GROUPS = 64
 
 
 class Words:
@@ -62,7 +65,8 @@ class Words:
             at, pieces = stop, pieces + stop - at
         self.start, self.end, self.piece, self.words = (np.concatenate(x) for x in zip(*found, strict=True))
         self.text = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), self.start, "right")
-        self.salt = mix(np.array([zlib.crc32(x.encode()) for x in languages], WORD))[self.text]
+        salts = {x: int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in set(languages)}
+        self.salt = np.array([salts[x] for x in languages], WORD)[self.text]
 
     @staticmethod
     def _block(data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -75,12 +79,13 @@ class Words:
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the ``size`` words from each word on, and whether there are as many in its piece."""
         n = len(self.words)
-        total, there = self.salt + WORD(size), np.zeros(n, bool)
-        for k in range(min(size, n)):
-            total[: n - k] += self.words[k:] * FACTORS[k]
+        total, there = self.salt.copy(), np.zeros(n, bool)
+        for k in range(size):
+            total = total << WORD(1) | total >> WORD(63)
+            total[: max(n - k, 0)] ^= self.words[k:]
         if n >= size:
             there[: n - size + 1] = self.piece[size - 1 :] == self.piece[: n - size + 1]
-        return mix(total), there
+        return total, there
 
     def strings(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The texts from one word to another, with single spaces."""
@@ -102,9 +107,29 @@ def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.Arra
                 yield found, languages
 
 
+def with_word(phrase: Column, word: Column) -> Column:
+    """The hash of a phrase with one more word, as ``Words.phrases`` has it."""
+    return F.shiftleft(phrase, 1).bitwiseOR(F.shiftrightunsigned(phrase, 63)).bitwiseXOR(word)
+
+
+def in_parts(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each part, with arrays of its values; ``part`` ascends."""
+    part, start = np.unique(part, return_index=True)
+    offsets = pa.array(np.append(start, len(next(iter(columns.values())))).astype(np.int32))
+    return pa.RecordBatch.from_pydict({"part": part.astype(np.int32)} | {c: pa.ListArray.from_arrays(offsets, pa.array(v)) for c, v in columns.items()})
+
+
+def summed(parts: DataFrame, *keys: str) -> DataFrame:
+    """``(part, *keys, n)``: the sums of ``n`` over what ``in_parts`` made."""
+    first, *others = keys
+    each = parts.repartition("part").select("part", *others, "n", F.posexplode(first).alias("at", first))
+    return each.select("part", first, *[F.col(c)[F.col("at")].alias(c) for c in (*others, "n")]).groupBy("part", *keys).agg(F.sum("n").alias("n"))
+
+
 def frequent(texts: DataFrame, size: int, known: np.ndarray | None, least: int) -> np.ndarray:
     """A bitmap of the frequent phrases of ``size`` words, given that of their parts; that of pairs
-    holds single words, too."""
+    holds single words, too.  Hashes are cut to the bits that a part and an integer hold."""
+    rest = 64 - PART_BITS - 32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _ in words_of(batches):
@@ -115,19 +140,19 @@ def frequent(texts: DataFrame, size: int, known: np.ndarray | None, least: int)
                 part = in_bitmap(words.phrases(size - 1)[0], known)
                 part[:-1] &= part[1:]
                 value = value[there & part]
-            value, n = np.unique(value, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"value": value.view(np.int64), "n": n})
+            value, n = np.unique(value >> WORD(rest), return_counts=True)
+            yield in_parts(value >> WORD(32), value=value.astype(np.uint32).view(np.int32), n=n.astype(np.int32))
 
-    counted = texts.mapInArrow(run, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
-    return bitmap(counted.where(F.col("n") >= least))
+    counted = summed(texts.mapInArrow(run, "part int, value array<int>, n array<int>"), "value")
+    value = F.shiftleft(F.col("part").cast("bigint"), 64 - PART_BITS).bitwiseOR(F.shiftleft(F.col("value").cast("bigint").bitwiseAND(0xFFFFFFFF), rest))
+    return bitmap(counted.where(F.col("n") >= least).select(value.alias("value")))
 
 
 def stripes(texts: DataFrame, least: int = LEAST) -> DataFrame:
-    """``(lang, phrase, next, n)``: the elements of all stripes.
+    """``(size, before, word, n)``: the elements of all stripes with ``least`` occurrences or more.
 
-    ``next`` is null where no word makes a frequent phrase.  The elements of a stripe are
-    rows of their own, so that a common word's stripe isn't one task's.  The stripe of the
-    null phrase holds the number of all words.
+    ``before`` is the hash of a phrase, ``word`` that of its next word and ``size`` the length of
+    both together.
     """
     known: list[np.ndarray] = []
     for size in range(2, LONGEST + 1):
@@ -135,36 +160,58 @@ def stripes(texts: DataFrame, least: int = LEAST) -> DataFrame:
     known = [known[0], *known]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, languages in words_of(batches):
-            keys, firsts, sizes, follows = [], [], [], []
-            value, there = words.phrases(1)
-            own = there & in_bitmap(value, known[0])
-            for size in range(1, LONGEST):
-                longer, there = words.phrases(size + 1)
-                more = there & in_bitmap(longer, known[size])
+        for words, _ in words_of(batches):
+            before, own = words.salt, np.ones(len(words.words), bool)
+            for size in range(1, LONGEST + 1):
+                phrase, there = words.phrases(size)
+                if size > 1:
+                    own[:-1] &= own[1:]
+                own &= there & in_bitmap(phrase, known[size - 1])
                 at = np.flatnonzero(own)
-                keys.append(np.where(more[at], longer[at] + WORD(1), value[at]))
-                firsts.append(at)
-                sizes.append(np.full(len(at), size))
-                follows.append(more[at])
-                value, own = longer, more
-            _, at, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-            first, size, more = (np.concatenate(x)[at] for x in (firsts, sizes, follows))
-            after = np.where(more, first + size, first)
-            following = pc.if_else(pa.array(more), words.strings(after, after), pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays(
-                [languages.take(pa.array(words.text[first])), words.strings(first, first + size - 1), following, pa.array(n)], ["lang", "phrase", "next", "n"]
-            )
-            text, n = np.unique(words.text, return_counts=True)
-            nothing = pa.nulls(len(n), pa.string())
-            yield pa.RecordBatch.from_arrays([languages.take(pa.array(text)), nothing, nothing, pa.array(n)], ["lang", "phrase", "next", "n"])
-
-    elements = texts.mapInArrow(run, "lang string, phrase string, next string, n bigint")
-    return materialize(elements.groupBy("lang", "phrase", "next").agg(F.sum("n").alias("n")))
-
-
-def words_from(phrase: str, start: Column | int, size: Column | int) -> Column:
-    return F.array_join(F.slice(F.split(phrase, " "), start, size), " ")
+                value, first, n = np.unique(phrase[at], return_index=True, return_counts=True)
+                first = at[first]
+                part = value >> WORD(64 - STRIPE_BITS) | WORD(size << STRIPE_BITS)
+                yield in_parts(part, before=before[first].view(np.int64), word=words.words[first + size - 1].view(np.int64), n=n.astype(np.int32))
+                before = phrase
+
+    elements = texts.mapInArrow(run, "part int, before array<bigint>, word array<bigint>, n array<int>")
+    found = summed(elements, "before", "word").where(F.col("n") >= least)
+    return materialize(found.select(F.shiftright("part", STRIPE_BITS).alias("size"), "before", "word", "n"))
+
+
+def frequent_phrases(elements: DataFrame) -> DataFrame:
+    """``(language, phrase, a)``: all frequent phrases as arrays of hashed words, with their frequency."""
+    key = with_word(F.col("before"), F.col("word")).alias("key")
+    found = [elements.where("size = 1").select(F.col("before").alias("language"), F.array("word").alias("phrase"), F.col("n").alias("a"), key)]
+    for size in range(2, LONGEST + 1):
+        shorter = found[-1].select("language", "phrase", F.col("key").alias("before"))
+        longer = elements.where(F.col("size") == size).join(shorter, "before")
+        found.append(materialize(longer.select("language", F.array_append("phrase", F.col("word")).alias("phrase"), F.col("n").alias("a"), key)))
+    return reduce(DataFrame.unionByName, found).drop("key")
+
+
+def spelled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(language, lang, word, spelling, n)``: how the hashed words ``wanted`` are spelled.
+
+    The row of the null word has the number of all words of a language.
+    """
+    known = bitmap(wanted.select(F.col("word").alias("value")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, languages in words_of(batches):
+            at = np.flatnonzero(in_bitmap(words.words, known))
+            at = at[np.unique(words.phrases(1)[0][at], return_index=True)[1]]
+            _, first, n = np.unique(words.salt, return_index=True, return_counts=True)
+            for i, word, spelling, count in (
+                (at, pa.array(words.words[at].view(np.int64)), words.strings(at, at), np.zeros(len(at), np.int64)),
+                (first, pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.string()), n),
+            ):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words.salt[i].view(np.int64)), languages.take(pa.array(words.text[i])), word, spelling, pa.array(count)], ["language", "lang", "word", "spelling", "n"]
+                )
+
+    each = texts.mapInArrow(run, "language bigint, lang string, word bigint, spelling string, n bigint")
+    return materialize(each.groupBy("language", "lang", "word", "spelling").agg(F.sum("n").alias("n")))
 
 
 def phrases(documents: DataFrame, least: int = LEAST, first: int = FIRST) -> DataFrame:
@@ -174,26 +221,33 @@ def phrases(documents: DataFrame, least: int = LEAST, first: int = FIRST) -> Dat
     least, ``n`` the language's number of words.  The score is 2,000,000 a / (l + r), rounded down.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    elements = stripes(texts, least)
-    total = elements.groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
-    found = elements.where((F.col("n") >= least) & F.col("next").isNotNull())
-    found = materialize(found.select("lang", F.concat_ws(" ", "phrase", "next").alias("phrase"), F.col("n").alias("a"), F.col("phrase").alias("before")))
+    parts = frequent_phrases(stripes(texts, least))
+    length = F.size("phrase")
+    found = parts.where(length > 1)
 
     # The most frequent phrase with one more word behind or before.
-    longer = found.select("lang", F.explode(F.array("before", words_from("phrase", 2, LONGEST))).alias("phrase"), F.col("a").alias("more"))
-    longer = longer.groupBy("lang", "phrase").agg(F.max("more").alias("more"))
+    shorter = F.array(F.slice("phrase", 1, length - 1), F.slice("phrase", 2, length - 1))
+    longer = found.select("language", F.explode(shorter).alias("phrase"), F.col("a").alias("more"))
+    longer = longer.groupBy("language", "phrase").agg(F.max("more").alias("more"))
     wide = "decimal(20,0)"
-    kept = found.join(longer, ["lang", "phrase"], "left").where(F.coalesce(F.col("more").cast(wide) * 100 < F.col("a").cast(wide) * SUBSUMES, F.lit(True)))
+    kept = found.join(longer, ["language", "phrase"], "left").where(F.coalesce(F.col("more").cast(wide) * 100 < F.col("a").cast(wide) * SUBSUMES, F.lit(True)))
 
-    length = F.size(F.split("phrase", " "))
-    cuts = kept.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), length - 1)).alias("cut"))
-    cuts = cuts.select("*", words_from("phrase", 1, F.col("cut")).alias("left"), words_from("phrase", F.col("cut") + 1, F.lit(LONGEST)).alias("right"))
-    parts = total.where(F.col("f") >= least)
-    cuts = cuts.join(parts.toDF("lang", "left", "l"), ["lang", "left"]).join(parts.toDF("lang", "right", "r"), ["lang", "right"])
+    cuts = kept.select("language", "phrase", "a", F.explode(F.sequence(F.lit(1), length - 1)).alias("cut"))
+    cuts = cuts.select("*", F.slice("phrase", 1, F.col("cut")).alias("left"), F.slice("phrase", F.col("cut") + 1, length - F.col("cut")).alias("right"))
+    cuts = cuts.join(parts.toDF("language", "left", "l"), ["language", "left"]).join(parts.toDF("language", "right", "r"), ["language", "right"])
     score = F.expr(f"cast(a as {wide}) * 2000000 div (cast(l as {wide}) + r)").alias("score")
-    scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("worst")).select("lang", "phrase", "a", "worst.*")
-
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= first)
-    words = elements.where("phrase is null").select("lang", F.col("n").alias("n"))
-    return best.join(words, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    scored = cuts.groupBy("language", "phrase", "a").agg(F.min(F.struct(score, "cut", "l", "r")).alias("worst")).select("language", "phrase", "a", "worst.*")
+
+    # Ties are settled by spelling, so all phrases that tie for the last place stay for now.
+    best = scored.withColumn("group", F.pmod(F.hash("phrase"), F.lit(GROUPS)))
+    for keys in (["language", "group"], ["language"]):
+        best = best.withColumn("place", F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a")))).where(F.col("place") <= first)
+    best = materialize(best.drop("group", "place", "cut"))
+    each = best.select("language", "phrase", F.posexplode("phrase").alias("at", "word"))
+    words = spelled(texts, each)
+    spelling = F.array_join(F.sort_array(F.collect_list(F.struct("at", "spelling"))).getField("spelling"), " ")
+    named = each.join(words.drop("n"), ["language", "word"]).groupBy("language", "lang", "phrase").agg(spelling.alias("spelling"))
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "spelling")
+    ranked = best.join(named, ["language", "phrase"]).withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= first)
+    total = words.where("word is null").select("lang", "n")
+    return ranked.join(total, "lang").select("lang", "rank", F.col("spelling").alias("phrase"), "a", "l", "r", "n", "score")

@@ -126,3 +126,9 @@ def test_phrases(spark, least, first):
     frame = spark.createDataFrame(documents, "lang string, text string").withColumns({c: F.lit(1) for c in ("phrase", "n", "next", "a", "value")})
     assert {tuple(r) for r in collocations.phrases(frame.repartition(3), least, first).collect()} == plain_phrases(documents, least, first)
     assert collocations.phrases(frame.limit(0)).count() == 0
+
+
+def test_stripes_count_only_frequent_phrases(spark):
+    frame = spark.createDataFrame([("en", f"new york city hall{i} is{i} old{i}") for i in range(8)] + [("fr", "new york")], "lang string, text string")
+    found = Counter((r.size, r.n) for r in collocations.stripes(frame.repartition(3), 5).collect())
+    assert found == {(1, 8): 3, (2, 8): 2, (3, 8): 1}
