@@ -128,7 +128,9 @@ def co_contractor_components(df: DataFrame, separator: str = "; ") -> DataFrame:
         F.col("ContractId").isNotNull(), F.concat(F.lit(HUB + "c"), F.col("ContractId").cast("string"))
     ).otherwise(F.concat(F.lit(HUB + "r"), F.col("Contractors")))
     edges = keyed.select(F.col("key").alias("src"), hub.alias("dst")).distinct()
-    labels = connected_components(edges)
+    # Most contracts have one contractor and link nothing.
+    shared = edges.groupBy("dst").agg(F.count("*").alias("keys")).where("keys > 1")
+    labels = connected_components(edges.join(shared, "dst", "left_semi").select("src", "dst"))
     members = labels.where(~F.col("node").startswith(HUB)).select(
         F.col("node").alias("name_key"), F.col("label").alias("component_id")
     )

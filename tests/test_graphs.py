@@ -83,3 +83,14 @@ def test_long_chain_is_one_component(spark):
 
 def test_components_of_no_edges(spark):
     assert graphs.connected_components(spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
+
+
+def test_contracts_of_one_contractor_are_no_edges(spark, monkeypatch):
+    seen, components = [], graphs.connected_components
+    monkeypatch.setattr(graphs, "connected_components", lambda edges: seen.append(edges) or components(edges))
+    rows = [(1, "Ann; Bob"), (2, "Ann"), (2, "ann"), (3, "Cid"), (None, "Bob; Cid"), (None, "Dan"), (4, "Eve"), (4, "Fay")]
+    found = graphs.co_contractor_components(spark.createDataFrame(rows, "ContractId long, Contractors string"))
+    assert {(r.name_key, r.component_id, r.size, r.contracts) for r in found.collect()} == {
+        ("ann", "ann", 3, 2), ("bob", "ann", 3, 1), ("cid", "ann", 3, 1), ("eve", "eve", 2, 1), ("fay", "eve", 2, 1),
+    }
+    assert seen[0].count() == 6
