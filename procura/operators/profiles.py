@@ -16,6 +16,7 @@ from procura.functions.dates import iso_date
 from procura.functions.money import exact_sum
 from procura.operators.medians import group_medians
 from procura.operators.names import pick_canonical
+from procura.session import materialize
 
 
 def _amount0() -> Column:
@@ -271,10 +272,9 @@ def sampled_audit_by_entity(df: DataFrame, per_entity: int = 20) -> DataFrame:
 
 def start_lag_by_entity(df: DataFrame) -> DataFrame:
     """Per agency: days from grant to effective start, as an exact median, with extremes."""
-    rows = df.select(
-        "EntityId",
-        F.datediff(iso_date(F.col("EffectiveDateFrom")), _grant()).alias("lag"),
-    ).where(F.col("lag").isNotNull())
+    # Written first: a filter on the lag would parse both dates again, as would each reader.
+    lags = materialize(df.select("EntityId", F.datediff(iso_date(F.col("EffectiveDateFrom")), _grant()).alias("lag")))
+    rows = lags.where(F.col("lag").isNotNull())
     stats = rows.groupBy("EntityId").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(F.col("lag") < 0).cast("bigint").alias("negative_lags"),

@@ -19,3 +19,10 @@ def _rows(spark, *rows):
 def test_breakdown_multiplies_rows_behind_the_shuffle(spark, small_root):
     found = reports.spending_breakdown(_rows(spark), read_table(spark, small_root, "terms"))
     assert _plan(found).split("Generate")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_dates_are_parsed_once_for_lags(spark):
+    rows = [dict(EntityId=1, DateOfGrant="2020-01-01", EffectiveDateFrom=d) for d in ("2020-01-03", "2019-12-31", "x")]
+    found = profiles.start_lag_by_entity(_rows(spark, *rows))
+    assert "regexp_extract" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 0.5, 1, 2)]
