@@ -154,8 +154,9 @@ def contract_rollup(df: DataFrame) -> DataFrame:
             F.max(g).alias("last_grant"),
             F.max(iso_date(F.col("CancellationDate")).isNotNull()).alias("cancelled"),
             F.sort_array(F.collect_set("Contractors")).alias("contractors"),
-            F.count_distinct("EntityId").cast("bigint").alias("entity_ids"),
-            F.count_distinct("year").cast("bigint").alias("years"),
+            # Counting distinct values would triple the rows before they are shuffled.
+            F.size(F.collect_set("EntityId")).cast("bigint").alias("entity_ids"),
+            F.size(F.collect_set("year")).cast("bigint").alias("years"),
         )
     )
 

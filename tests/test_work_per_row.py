@@ -21,6 +21,13 @@ def test_breakdown_multiplies_rows_behind_the_shuffle(spark, small_root):
     assert _plan(found).split("Generate")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_rollup_counts_without_copies_of_rows(spark):
+    rows = [dict(ContractId=1, EntityId=e, year=y) for e, y in ((5, 2020), (5, 2021), (6, 2021))]
+    found = profiles.contract_rollup(_rows(spark, *rows))
+    assert "Expand" not in _plan(found)
+    assert [(r.rows, r.entity_ids, r.years) for r in found.collect()] == [(3, 2, 2)]
+
+
 def test_dates_are_parsed_once_for_lags(spark):
     rows = [dict(EntityId=1, DateOfGrant="2020-01-01", EffectiveDateFrom=d) for d in ("2020-01-03", "2019-12-31", "x")]
     found = profiles.start_lag_by_entity(_rows(spark, *rows))
