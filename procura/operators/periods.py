@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from procura.functions.dates import iso_date
 from procura.functions.money import exact_sum
 from procura.operators.reports import METRICS, tag_terms
+from procura.session import materialize
 
 
 def _amount0() -> Column:
@@ -80,7 +81,6 @@ def service_group_spend_by_period(df: DataFrame, terms: DataFrame) -> DataFrame:
 def _per_entity_contractor(df: DataFrame, terms: DataFrame) -> DataFrame:
     return (
         with_terms(df, terms)
-        .where(F.col("Contractors").isNotNull())
         .groupBy("period", "EntityId", F.col("Contractors").alias("contractor"))
         .agg(exact_sum(_amount0()).alias("amount"), F.count_distinct("ContractId").cast("bigint").alias("contracts"))
     )
@@ -89,9 +89,10 @@ def _per_entity_contractor(df: DataFrame, terms: DataFrame) -> DataFrame:
 def top_contractors_per_entity(df: DataFrame, terms: DataFrame, top: int = 10) -> DataFrame:
     """Per (term, agency): the ``top`` contractors by amount, with their share of the
     agency's amount in the term (over all its rows)."""
-    tagged = with_terms(df, terms)
-    entity_total = tagged.groupBy("period", "EntityId").agg(exact_sum(_amount0()).alias("entity_amount"))
-    per = _per_entity_contractor(df, terms)
+    # Rows without a contractor count in the agency's amount only.
+    every = materialize(_per_entity_contractor(df, terms))
+    entity_total = every.groupBy("period", "EntityId").agg(exact_sum("amount").alias("entity_amount"))
+    per = every.where(F.col("contractor").isNotNull())
     w = Window.partitionBy("period", "EntityId").orderBy(
         F.col("amount").desc(), F.col("contracts").desc(), F.col("contractor").asc()
     )
@@ -113,7 +114,7 @@ def contractor_concentration(df: DataFrame, terms: DataFrame) -> DataFrame:
     """Per (term, agency): contractors with positive amounts, total, top share and HHI."""
     tagged = with_terms(df, terms)
     present = tagged.select("period", "EntityId").distinct()
-    positive = _per_entity_contractor(df, terms).where(F.col("amount") > 0)
+    positive = _per_entity_contractor(df, terms).where(F.col("contractor").isNotNull() & (F.col("amount") > 0))
     stats = positive.groupBy("period", "EntityId").agg(
         F.count(F.lit(1)).cast("bigint").alias("contractors"),
         exact_sum("amount").alias("total_amount"),

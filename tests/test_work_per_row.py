@@ -33,3 +33,11 @@ def test_dates_are_parsed_once_for_lags(spark):
     found = profiles.start_lag_by_entity(_rows(spark, *rows))
     assert "regexp_extract" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [(1, 2, 0.5, 1, 2)]
+
+
+def test_top_contractors_share_of_all_rows(spark, small_root):
+    row = dict(EntityId=1, DateOfGrant="2022-01-01")
+    rows = [dict(row, ContractId=i, Contractors=c, AmountToPay=a) for i, c, a in ((1, "A", 30.0), (2, "B", 20.0), (3, None, 50.0))]
+    found = periods.top_contractors_per_entity(_rows(spark, *rows), read_table(spark, small_root, "terms"))
+    assert "regexp_extract" not in _plan(found)
+    assert sorted((r.contractor_rank, r.contractor, r.share_pct) for r in found.collect()) == [(1, "A", 30.0), (2, "B", 20.0)]
