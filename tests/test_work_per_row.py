@@ -16,6 +16,20 @@ def _rows(spark, *rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in KEYED_SCHEMA) for r in rows], KEYED_SCHEMA)
 
 
+def test_lists_of_plain_names(spark):
+    names = [f"Name {i}" for i in range(5000)]
+    texts = {
+        '[{"Name": "A", "ContractorId": 12}]': "A",
+        '[{"Name": "A", "ContractorId": 12}, {"Name":"B"}]': "A; B",
+        '[{"Name": "A", "name": 5}]': "A",
+        '[{"Name": "A", "Name": "B"}, {"Name": "C"}]': '[{"Name": "A", "Name": "B"}, {"Name": "C"}]',
+        '[{"Name": "A"}, {"name": "b"}]': "A; b",
+        "[" + ", ".join(f'{{"Name": "{n}"}}' for n in names) + "]": "; ".join(names),
+    }
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", flatten_contractors("t")).collect()
+    assert dict(map(tuple, found)) == texts
+
+
 def test_breakdown_multiplies_rows_behind_the_shuffle(spark, small_root):
     found = reports.spending_breakdown(_rows(spark), read_table(spark, small_root, "terms"))
     assert _plan(found).split("Generate")[0].count("Exchange hashpartitioning") == 1
