@@ -149,11 +149,13 @@ def new_contractors_per_period(df: DataFrame, terms: DataFrame) -> DataFrame:
     first_term = tag_terms(first_seen, terms, "first_grant").select(
         "normalized_Contractors", F.col("period").alias("first_period")
     )
-    active = _active_keys(df, terms).join(first_term, on="normalized_Contractors", how="left")
-    per = active.groupBy("period").agg(
+    # One row per contractor and term meets the join.
+    active = _active_keys(df, terms).groupBy("period", "normalized_Contractors").agg(exact_sum(_amount0()).alias("amount"))
+    is_new = F.col("first_period") == F.col("period")
+    per = active.join(first_term, on="normalized_Contractors", how="left").groupBy("period").agg(
         F.count_distinct("normalized_Contractors").cast("bigint").alias("active"),
-        F.count_distinct(F.when(F.col("first_period") == F.col("period"), key)).cast("bigint").alias("new_contractors"),
-        exact_sum(F.when(F.col("first_period") == F.col("period"), _amount0())).alias("new_amount"),
+        F.count_distinct(F.when(is_new, key)).cast("bigint").alias("new_contractors"),
+        exact_sum(F.when(is_new, F.col("amount"))).alias("new_amount"),
     )
     return F.broadcast(_terms(terms)).join(per, on="period", how="left").select(
         "period",

@@ -55,3 +55,10 @@ def test_top_contractors_share_of_all_rows(spark, small_root):
     found = periods.top_contractors_per_entity(_rows(spark, *rows), read_table(spark, small_root, "terms"))
     assert "regexp_extract" not in _plan(found)
     assert sorted((r.contractor_rank, r.contractor, r.share_pct) for r in found.collect()) == [(1, "A", 30.0), (2, "B", 20.0)]
+
+
+def test_new_contractors_meet_the_join_once_per_term(spark, small_root):
+    rows = [dict(ContractId=i, DateOfGrant=d, normalized_Contractors=c, AmountToPay=1.0) for i, (c, d) in enumerate([("a", "2018-01-01"), ("a", "2022-01-01"), ("b", "2022-01-01"), ("b", "2022-05-01")])]
+    found = periods.new_contractors_per_period(_rows(spark, *rows), read_table(spark, small_root, "terms"))
+    got = {r.period: (r.active, r.new_contractors, r.new_amount) for r in found.collect() if r.active}
+    assert got == {"term_2017": (1, 1, 1.0), "term_2021": (2, 1, 2.0)}
