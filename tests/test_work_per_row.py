@@ -62,3 +62,11 @@ def test_new_contractors_meet_the_join_once_per_term(spark, small_root):
     found = periods.new_contractors_per_period(_rows(spark, *rows), read_table(spark, small_root, "terms"))
     got = {r.period: (r.active, r.new_contractors, r.new_amount) for r in found.collect() if r.active}
     assert got == {"term_2017": (1, 1, 1.0), "term_2021": (2, 1, 2.0)}
+
+
+def test_amendments_keep_what_they_read(spark, small_root, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jobs, "materialize", lambda df: kept.append(df.columns) or df)
+    jobs.amendment_sequence(spark, small_root)
+    assert kept[-1] == ["ContractId", "ContractNumber", "DateOfGrant", "AmountToPay"]
+    assert not any("EffectiveDateTo" in columns for columns in kept)
